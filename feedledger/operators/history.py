@@ -24,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,60 +131,50 @@ def _runs_frame(spark: SparkSession, runs: list[dt.datetime]) -> DataFrame:
     return F.broadcast(spark.createDataFrame([(r, i) for i, r in enumerate(runs)], schema))
 
 
-def _make_fold(batch: list[tuple[int, int | None]], key_name: str):
-    """Per-key state machine over the batch runs; ``batch`` is (ordinal, cutoff day)."""
-    first_batch = batch[0][0] if batch else 0
-
-    def fold(rows: pd.DataFrame) -> pd.DataFrame:
-        key = rows[key_name].iloc[0]
-        log: list[tuple] = []          # (ord, pub_day, hash, deleted, src_ord)
-        snap: dict[int, tuple] = {}
-        listed: set[int] = set()
-        for kind, o, pub, h, d in zip(rows["kind"], rows["ord"], rows["pub_day"],
-                                      rows["hash"], rows["deleted"]):
-            o = int(o)
-            pub = None if pd.isna(pub) else int(pub)
-            if kind == "L":
-                log.append((o, pub, h, int(d), o))
-            elif kind == "S":
-                snap[o] = (pub, h)
-            else:
-                listed.add(o)
-        log.sort(key=lambda r: r[0])
-        events = list(snap) + list(listed)
-        last_event = max(events) if events else -1
-        start = first_batch if log else min(events)
-        pubs = [r[1] for r in log if r[1] is not None]
-        max_pub = max(pubs) if pubs else None
-        out_ord, out_del, out_src = [], [], []
-        for o, cut in batch:
-            if o < start:
-                continue
-            if o > last_event and cut is not None and (max_pub is None or max_pub < cut):
-                break
-            state = None
-            for r in reversed(log):
-                if cut is None or (r[1] is not None and r[1] >= cut):
-                    state = r
-                    break
-            if state is not None and state[3] == 1:
-                state = None
-            s = snap.get(o)
-            if s is not None and (cut is None or (s[0] is not None and s[0] >= cut)):
-                if state is None or state[2] != s[1]:
-                    log.append((o, s[0], s[1], 0, o))
-                    out_ord.append(o), out_del.append(0), out_src.append(o)
-                    if s[0] is not None:
-                        max_pub = s[0] if max_pub is None else max(max_pub, s[0])
-            elif state is not None and o not in listed:
-                log.append((o, state[1], state[2], 1, state[4]))
-                out_ord.append(o), out_del.append(1), out_src.append(state[4])
-        return pd.DataFrame({
-            key_name: [key] * len(out_ord), "ord": out_ord,
-            "meta_is_deleted": out_del, "src_ord": out_src,
-        }, columns=[key_name, "ord", "meta_is_deleted", "src_ord"])
-
-    return fold
+_LOG_ROW = "struct<ord:int,pub:int,hash:string,del:int,src:int>"
+_OUT_ROW = "struct<ord:int,del:int,src:int>"
+
+
+def _fold(batch: list[tuple[int, int | None]]) -> F.Column:
+    """Per-key state machine over the batch runs, as one JVM-side ``aggregate``.
+
+    Input columns of the per-key row: ``snaps`` map<run ordinal, (pub day, digest)> of the
+    key's in-batch snapshot rows; ``listed`` the ordinals where it was listed only in
+    rejected rows; ``prior`` its earlier log rows (ordinal, pub day, digest, deleted,
+    source ordinal) in time order; ``start``, ``last_event`` and ``max_pub`` bound the runs
+    worth visiting.  The accumulator holds the key's log so far and the rows appended.
+    For each run: the state is the newest log row inside the window unless it is a
+    tombstone; an in-window snapshot row with no state or another digest is a version; a
+    live state with no snapshot row (and not listed in rejected rows) is a tombstone that
+    copies the state row's values (its source).
+    """
+    runs = F.array(*[F.struct(F.lit(o).cast("int").alias("ord"), F.lit(c).cast("int").alias("cut"))
+                     for o, c in batch])
+    # The lookback cutoff only grows, so once it passes the newest publication day of a
+    # key with no further events, nothing can change for that key any more.
+    visit = F.filter(runs, lambda b: (b.ord >= F.col("start")) & (
+        (b.ord <= F.col("last_event")) | b.cut.isNull() | F.coalesce(b.cut <= F.col("max_pub"), F.lit(False))))
+    init = F.struct(F.col("prior").alias("log"), F.array().cast(f"array<{_OUT_ROW}>").alias("out"))
+
+    def step(acc, b):
+        state = F.try_element_at(F.filter(acc.log, lambda r: b.cut.isNull() | (r.pub >= b.cut)), F.lit(-1))
+        live = state.isNotNull() & (state["del"] == 0)
+        snap = F.try_element_at(F.col("snaps"), b.ord)
+        snap_in = F.coalesce(snap.isNotNull() & (b.cut.isNull() | (snap.pub >= b.cut)), F.lit(False))
+        version = snap_in & (~live | (state.hash != snap.hash))
+        tomb = ~snap_in & live & ~F.array_contains(F.col("listed"), b.ord)
+        v_row = F.struct(b.ord.alias("ord"), snap.pub.alias("pub"), snap.hash.alias("hash"),
+                         F.lit(0).alias("del"), b.ord.alias("src")).cast(_LOG_ROW)
+        t_row = F.struct(b.ord.alias("ord"), state.pub.alias("pub"), state.hash.alias("hash"),
+                         F.lit(1).alias("del"), state.src.alias("src")).cast(_LOG_ROW)
+        new_log = (F.when(version, F.array_append(acc.log, v_row))
+                   .when(tomb, F.array_append(acc.log, t_row)).otherwise(acc.log))
+        new_out = (F.when(version, F.array_append(acc.out, F.struct(b.ord.alias("ord"), F.lit(0).alias("del"), b.ord.alias("src")).cast(_OUT_ROW)))
+                   .when(tomb, F.array_append(acc.out, F.struct(b.ord.alias("ord"), F.lit(1).alias("del"), state.src.alias("src")).cast(_OUT_ROW)))
+                   .otherwise(acc.out))
+        return F.struct(new_log.alias("log"), new_out.alias("out"))
+
+    return F.aggregate(visit, init, step).out
 
 
 def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | None = None,
@@ -235,9 +224,24 @@ def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame
     for p in parts[1:]:
         events = events.unionByName(p)
 
-    key_type = snapshots.schema[key].dataType.simpleString()
-    out_schema = f"{key} {key_type}, ord int, meta_is_deleted int, src_ord int"
-    decided = events.groupBy(key).applyInPandas(_make_fold(batch, key), out_schema)
+    is_s = F.col("kind") == "S"
+    is_l = F.col("kind") == "L"
+    per_key = events.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.when(is_s, F.struct("ord", F.struct("pub_day", "hash")))))
+        .cast("map<int,struct<pub:int,hash:string>>").alias("snaps"),
+        F.collect_set(F.when(F.col("kind") == "R", F.col("ord"))).alias("listed"),
+        F.array_sort(F.collect_list(F.when(is_l, F.struct(
+            "ord", "pub_day", "hash", "deleted", F.col("ord").alias("src"))))).cast(f"array<{_LOG_ROW}>").alias("prior"),
+        F.min(F.when(~is_l, F.col("ord"))).alias("first_event"),
+        F.max(F.when(~is_l, F.col("ord"))).alias("last_event"),
+        F.max(F.when(is_l | is_s, F.col("pub_day"))).alias("max_pub"),
+    )
+    first_batch = base
+    start = F.when(F.size("prior") > 0, F.lit(first_batch)).otherwise(F.col("first_event"))
+    decided = (per_key.withColumn("start", start)
+               .select(key, F.explode(_fold(batch)).alias("d"))
+               .select(key, F.col("d.ord").alias("ord"), F.col("d.del").alias("meta_is_deleted"),
+                       F.col("d.src").alias("src_ord")))
 
     # Wide payload: the row each decision copies - a pull's snapshot row for versions, or
     # the earlier version a tombstone repeats (from this batch or from the prior log).

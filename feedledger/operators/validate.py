@@ -144,9 +144,10 @@ def record_tags(rec: Column) -> Column:
     return F.when(is_array, as_array).when(scalar.isNotNull(), F.array(scalar))
 
 
-def type_records(records: DataFrame, carry: list[str]) -> Validated:
+def type_records(records: DataFrame, carry: list[str], extra: dict[str, Column] | None = None) -> Validated:
     """Type parsed JSON records (column ``record`` of variant type, ``reason`` set when
-    the record could not be parsed).  ``carry`` columns are passed through in front."""
+    the record could not be parsed).  ``carry`` columns are passed through in front;
+    ``extra`` adds further columns computed from the record (not part of any digest)."""
     rec = F.col("record")
     job_id, id_reason = record_id(rec)
     pub_text = _text(rec, "publication_date")
@@ -166,6 +167,7 @@ def type_records(records: DataFrame, carry: list[str]) -> Validated:
         _text(rec, "candidate_required_location").alias("candidate_location"),
         _text(rec, "salary").alias("salary"), _text(rec, "description").alias("description"),
         record_tags(rec).alias("tags"),
+        *[c.alias(n) for n, c in (extra or {}).items()],
         reason.alias("reason"),
     )
     valid = add_digests(staged.where(F.col("reason").isNull())).drop("reason")

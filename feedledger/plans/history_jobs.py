@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedledger.operators import history
 from feedledger.plans.common import (
-    LOG_COLUMNS, FeedTables, replayed_log, stored_log,
+    LOG_COLUMNS, FeedTables, apply_to_store, replayed_log, stored_log,
 )
+from feedledger.sources.log_store import LogStore
 from feedledger.sources.tables import Pull
 
 
@@ -79,3 +80,9 @@ def delta_counts_by_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("pull_id", "pulled_at",
                     F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"),
                     F.coalesce("tombstones", F.lit(0)).cast("bigint").alias("tombstones")))
+
+
+def resume_replay(t: FeedTables, store: LogStore) -> DataFrame:
+    """Finish a replay that stopped part-way: completed runs are kept, rows of a run that
+    never completed are ignored, and the remaining loaded pulls are applied in order."""
+    return apply_to_store(t, store, t.loaded_pulls).select(*LOG_COLUMNS)
