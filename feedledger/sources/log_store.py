@@ -34,18 +34,23 @@ class StaleRunError(ValueError):
 
 class LogStore:
     """A change log stored under ``root``: ``attempts/<uuid>/run_id=<id>/`` hold rows and
-    ``_runs/<id>.json`` marks a run complete."""
+    each file in ``_runs/`` is the manifest of one append, marking its runs complete."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._cache: list[dict] | None = None
 
     # -- reading ----------------------------------------------------------
     def _markers(self) -> list[dict]:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/_runs") if n.endswith(".json")]
-        out = [json.loads(fs.read_text(self.spark, f"{self.root}/_runs/{n}")) for n in names]
-        return sorted(out, key=lambda m: m["run_ts"])
+        if self._cache is None:
+            names = [n for n in fs.list_names(self.spark, f"{self.root}/_runs") if n.endswith(".json")]
+            out = []
+            for n in names:
+                out.extend(json.loads(fs.read_text(self.spark, f"{self.root}/_runs/{n}"))["runs"])
+            self._cache = sorted(out, key=lambda m: m["run_ts"])
+        return self._cache
 
     def completed_runs(self) -> list[dt.datetime]:
         return [dt.datetime.fromisoformat(m["run_ts"]) for m in self._markers()]
@@ -76,8 +81,11 @@ class LogStore:
     def append(self, rows: DataFrame, runs: list[dt.datetime]) -> None:
         """Publish the rows of ``runs`` (each row's meta_insert_date names its run).
 
-        Rows are written once, partitioned by run, then the runs are marked complete in
-        time order; a stop between two markers leaves a clean prefix of completed runs.
+        Rows are written once, partitioned by run, into a fresh attempt folder; then one
+        manifest naming every run and its folder is published in a single small write, so
+        the runs of an append complete together or not at all.  Rows are range-partitioned
+        by (run, key) first: a small run lands in one file, a large one (the first load)
+        is still split over many tasks.
         """
         runs = sorted(runs)
         if not runs:
@@ -87,12 +95,14 @@ class LogStore:
             raise StaleRunError("append() takes only pending runs; call pending() first")
         attempt = f"{self.root}/attempts/{uuid.uuid4().hex}"
         fmt = "yyyyMMddHHmmssSSSSSS"
+        key = self.schema.fields[0].name
         out = rows.select(*[f.name for f in self.schema.fields]).withColumn(
-            "run_id", F.date_format("meta_insert_date", fmt))
+            "run_id", F.date_format("meta_insert_date", fmt)).repartitionByRange("run_id", key)
         out.write.partitionBy("run_id").mode("errorifexists").parquet(attempt)
         written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, attempt) if n.startswith("run_id=")}
-        for r in runs:
-            rid = run_id(r)
-            path = f"{attempt}/run_id={rid}" if rid in written else ""
-            marker = {"run_ts": r.isoformat(), "path": path}
-            fs.write_text(self.spark, f"{self.root}/_runs/{rid}.json", json.dumps(marker))
+        manifest = {"runs": [
+            {"run_ts": r.isoformat(), "path": f"{attempt}/run_id={run_id(r)}" if run_id(r) in written else ""}
+            for r in runs]}
+        fs.write_text(self.spark, f"{self.root}/_runs/{run_id(runs[0])}-{run_id(runs[-1])}.json",
+                      json.dumps(manifest))
+        self._cache = None
