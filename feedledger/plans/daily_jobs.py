@@ -142,14 +142,14 @@ def incremental_lifecycle(fact: DataFrame, log: DataFrame, changed: DataFrame, r
     load time to the new run."""
     keys = changed.select("job_id").distinct()
     redo = marts.fact_lifecycle(history.scd2_versions(log.join(keys, "job_id", "left_semi")), run_ts)
-    keep = fact.join(keys, "job_id", "left_anti")
+    keep = fact.join(keys, "job_id", "left_anti").select(*fact.columns)
     moved = keep.withColumns({
         "job_open_days": F.when(F.col("meta_is_deleted") == 0,
                                 F.datediff(F.to_date(F.lit(run_ts)), F.to_date("publication_date"))
                                 ).otherwise(F.col("job_open_days")).cast("int"),
         "meta_insert_date_fct": F.lit(run_ts).cast("timestamp_ntz"),
     })
-    return moved.unionByName(redo.select(*fact.columns))
+    return moved.unionByName(redo.select(*fact.columns)).select(*fact.columns)
 
 
 def incremental_marts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
