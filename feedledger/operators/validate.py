@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedledger.functions.digests import digest
@@ -92,21 +92,16 @@ def type_landed_postings(landed: DataFrame) -> Validated:
 
 def dedupe_per_pull(typed: DataFrame, keys: tuple[str, ...] = ("pull_id", "job_id")) -> DataFrame:
     """One row per (pull, posting): the greatest content digest, then the greatest logo
-    (NULL lowest), then the lowest line number.
+    (NULL lowest), then the first file and line.  The result does not depend on input order.
 
-    Written as an aggregate so repeats collapse map-side before the shuffle: a posting id
-    repeated many times in one pull (a file appended over and over) costs one row per task.
+    ``row_number() == 1`` is planned with a per-partition group limit before the shuffle,
+    so a posting repeated many times in one pull (a file appended over and over) sends one
+    row per task across the network, not all of its copies.
     """
-    others = [c for c in typed.columns if c not in keys]
-    ranked = [c for c in ("meta_hash", "company_logo") if c in others]
-    tail = [c for c in others if c not in ranked]
-    order = [F.col(c) for c in ranked]
-    if "line_no" in tail:
-        order.append((-F.col("line_no")).alias("_neg_line_no"))
-    best = F.max(F.struct(*order, *[F.col(c) for c in tail if c != "line_no"],
-                          *([F.col("line_no")] if "line_no" in tail else []))).alias("_best")
-    out = typed.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*typed.columns)
+    order = [F.col("meta_hash").desc(), F.col("company_logo").desc_nulls_last()]
+    order += [F.col(c).asc() for c in ("file_name", "line_no") if c in typed.columns]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 # ---------------------------------------------------------------------------
