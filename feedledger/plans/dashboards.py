@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.salary import salary_estimate
 from feedledger.plans.common import FeedTables
+from feedledger.plans.ingest_jobs import DEDUPED_POSTINGS_SQL
 from feedledger.plans.marts_jobs import Warehouse
 
 
@@ -253,3 +254,80 @@ SELECT company_name, count(*) AS n_rows, count(DISTINCT id) AS n_postings,
        count(DISTINCT pull_id) AS n_pulls
 FROM postings_landed GROUP BY company_name
 """
+
+
+def salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings whose salary text changed from one version to the next, with both texts
+    and both single-number estimates (NULL where no estimate can be read)."""
+    v = _wh(spark, tables_dir).versions.where(F.col("meta_is_deleted") == 0)
+    w = Window.partitionBy("job_id").orderBy("meta_insert_date")
+    prev = v.select("job_id", "meta_insert_date", "meta_version", "salary",
+                    F.lag("salary").over(w).alias("old_salary"),
+                    F.lag("meta_version").over(w).alias("old_version"))
+    changed = prev.where(F.col("old_version").isNotNull() & ~F.col("salary").eqNullSafe(F.col("old_salary")))
+    return changed.select(
+        "job_id", F.col("meta_insert_date").alias("changed_at"), "old_salary",
+        F.col("salary").alias("new_salary"),
+        salary_estimate(F.col("old_salary")).alias("old_estimate"),
+        salary_estimate(F.col("salary")).alias("new_estimate"))
+
+
+# Days after first being seen at which survival is reported.
+SURVIVAL_DAYS = (7, 14, 30)
+
+
+def posting_survival(spark: SparkSession, tables_dir: str, days: tuple[int, ...] = SURVIVAL_DAYS) -> DataFrame:
+    """Per category: of the postings observable for d days after they were first seen, how
+    many were still open (not yet tombstoned) d days later.  A posting's lifetime ends at
+    its first tombstone; postings never deleted are censored at the last run."""
+    wh = _wh(spark, tables_dir)
+    run_ts = wh.run_ts
+    v = wh.versions
+    life = v.groupBy("job_id").agg(
+        F.min("meta_insert_date").alias("first_seen"),
+        F.min(F.when(F.col("meta_is_deleted") == 1, F.col("meta_insert_date"))).alias("closed_at"),
+        F.min_by("category", "meta_insert_date").alias("category"))
+    horizons = F.array(*[F.lit(d) for d in days])
+    per = life.select("job_id", "category", "first_seen", "closed_at", F.explode(horizons).alias("days"))
+    at = F.col("first_seen") + F.make_dt_interval(F.col("days"))
+    observable = per.where(at <= F.lit(run_ts))
+    open_then = F.col("closed_at").isNull() | (F.col("closed_at") > at)
+    return observable.groupBy("category", "days").agg(
+        F.count(F.lit(1)).alias("at_risk"), F.sum(open_then.cast("bigint")).alias("still_open")
+    ).withColumn("share_open", F.col("still_open") / F.col("at_risk"))
+
+
+# Reference SQL (DuckDB) for the late arrivals, over the de-duplicated rows of loaded pulls.
+def _late_arrivals_sql() -> str:
+    return f"""
+SELECT job_id, publication_date, first_seen,
+       date_diff('microsecond', publication_date, first_seen) / 3600000000.0 AS lag_hours
+FROM (
+  SELECT d.job_id, arg_min_null(d.publication_date, p.pulled_at) AS publication_date, min(p.pulled_at) AS first_seen
+  FROM ({DEDUPED_POSTINGS_SQL}) d JOIN feed_pulls p ON d.pull_id = p.pull_id
+  WHERE p.loaded GROUP BY d.job_id
+) f
+WHERE publication_date IS NOT NULL
+  AND date_diff('microsecond', publication_date, first_seen) / 3600000000.0 > 48
+"""
+
+
+LATE_ARRIVALS_SQL = _late_arrivals_sql()
+
+OPEN_POSTINGS_BY_PULL_SQL = """
+WITH pulls AS (
+  SELECT pull_id, row_number() OVER (ORDER BY pulled_at, pull_id) - 1 AS ord FROM feed_pulls
+  WHERE loaded AND pull_id IN (SELECT pull_id FROM postings_landed)
+), seen AS (
+  SELECT DISTINCT l.id, p.ord FROM postings_landed l JOIN pulls p USING (pull_id) WHERE l.id IS NOT NULL
+), marks AS (
+  SELECT id, ord, lead(ord) OVER (PARTITION BY id ORDER BY ord) AS next_ord,
+         min(ord) OVER (PARTITION BY id) AS first_ord FROM seen
+)
+SELECT p.pull_id,
+  (SELECT count(*) FROM postings_landed l WHERE l.pull_id = p.pull_id) AS n_rows,
+  (SELECT count(DISTINCT l.id) FROM postings_landed l WHERE l.pull_id = p.pull_id) AS n_ids,
+  (SELECT count(*) FROM marks m WHERE m.ord = p.ord AND m.first_ord = p.ord) AS n_new,
+  (SELECT count(*) FROM marks m WHERE m.ord = p.ord - 1 AND (m.next_ord IS NULL OR m.next_ord <> p.ord)) AS n_gone
+FROM pulls p
+"""

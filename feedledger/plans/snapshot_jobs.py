@@ -199,3 +199,30 @@ FROM (
         FROM postings_landed WHERE salary IS NOT NULL) d
 ) t
 """
+
+TOP_TAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n FROM (
+  SELECT tag, count(*) AS n FROM (
+    SELECT unnest(tags) AS tag FROM postings_landed WHERE pull_id = {LAST_LOADED_PULL_SQL}
+  ) t WHERE tag IS NOT NULL GROUP BY tag
+) c QUALIFY rank <= 15
+"""
+
+TOP_LOCATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, location NULLS LAST) AS INTEGER) AS rank, location, n FROM (
+  SELECT candidate_required_location AS location, count(*) AS n FROM postings_landed
+  WHERE pull_id = {LAST_LOADED_PULL_SQL} GROUP BY candidate_required_location
+) c QUALIFY rank <= 20
+"""
+
+LOCATIONS_MATCHING_REMOTE_SQL = f"""
+SELECT candidate_required_location AS location, count(*) AS n FROM postings_landed
+WHERE pull_id = {LAST_LOADED_PULL_SQL} AND contains(lower(candidate_required_location), 'remote')
+GROUP BY candidate_required_location
+"""
+
+SALARY_PREVIEW_SQL = """
+SELECT id, salary, salary_usd_estimate FROM (""" + SALARY_ESTIMATES_SQL + f""") e
+WHERE pull_id = {LAST_LOADED_PULL_SQL} AND salary_usd_estimate IS NOT NULL
+ORDER BY id NULLS LAST, line_no LIMIT 10
+"""

@@ -267,3 +267,33 @@ def test_profiles_follow_their_rules(spark, folder):
     assert [(r.tag, r.n) for r in top] == ranked
     prev = snapshot_jobs.snapshot_preview(spark, folder).collect()
     assert len(prev) <= 5
+
+
+def test_salary_changes_and_survival_brute_force(spark, folder):
+    from feedledger.functions.salary import salary_estimate
+    wh = Warehouse(FeedTables(spark, folder))
+    hist = defaultdict(list)
+    for r in wh.versions.collect():
+        hist[r.job_id].append(r)
+    want = set()
+    for k, rows in hist.items():
+        live = sorted([r for r in rows if r.meta_is_deleted == 0], key=lambda r: r.meta_insert_date)
+        for a, b in zip(live, live[1:]):
+            if a.salary != b.salary:
+                want.add((k, b.meta_insert_date, a.salary, b.salary))
+    got = {(r.job_id, r.changed_at, r.old_salary, r.new_salary) for r in dashboards.salary_changes(spark, folder).collect()}
+    assert got == want
+    run_ts = wh.run_ts
+    surv = defaultdict(lambda: [0, 0])
+    for k, rows in hist.items():
+        rows.sort(key=lambda r: r.meta_insert_date)
+        first = rows[0].meta_insert_date
+        closed = min((r.meta_insert_date for r in rows if r.meta_is_deleted == 1), default=None)
+        for d in dashboards.SURVIVAL_DAYS:
+            at = first + dt.timedelta(days=d)
+            if at <= run_ts:
+                s = surv[(rows[0].category, d)]
+                s[0] += 1
+                s[1] += int(closed is None or closed > at)
+    got_s = {(r.category, r.days): [r.at_risk, r.still_open] for r in dashboards.posting_survival(spark, folder).collect()}
+    assert got_s == dict(surv)

@@ -24,6 +24,12 @@ CASES = [
     (snapshot_jobs.salary_estimates, snapshot_jobs.SALARY_ESTIMATES_SQL),
     (snapshot_jobs.salary_bands, snapshot_jobs.SALARY_BANDS_SQL),
     (dashboards.company_activity, dashboards.COMPANY_ACTIVITY_SQL),
+    (dashboards.late_arrivals, dashboards.LATE_ARRIVALS_SQL),
+    (dashboards.open_postings_by_pull, dashboards.OPEN_POSTINGS_BY_PULL_SQL),
+    (snapshot_jobs.top_tags, snapshot_jobs.TOP_TAGS_SQL),
+    (snapshot_jobs.top_locations, snapshot_jobs.TOP_LOCATIONS_SQL),
+    (snapshot_jobs.locations_matching_remote, snapshot_jobs.LOCATIONS_MATCHING_REMOTE_SQL),
+    (snapshot_jobs.salary_preview, snapshot_jobs.SALARY_PREVIEW_SQL),
     (quality_jobs.check_not_null_ids, quality_jobs.NULL_IDS_SQL),
     (quality_jobs.duplicate_ids_by_pull, quality_jobs.DUPLICATE_IDS_SQL),
 ]
