@@ -156,23 +156,28 @@ def _fold(batch: list[tuple[int, int | None]]) -> F.Column:
         (b.ord <= F.col("last_event")) | b.cut.isNull() | F.coalesce(b.cut <= F.col("max_pub"), F.lit(False))))
     init = F.struct(F.col("prior").alias("log"), F.array().cast(f"array<{_OUT_ROW}>").alias("out"))
 
-    def step(acc, b):
-        state = F.try_element_at(F.filter(acc.log, lambda r: b.cut.isNull() | (r.pub >= b.cut)), F.lit(-1))
+    def decide(acc, b, state, snap):
         live = state.isNotNull() & (state["del"] == 0)
-        snap = F.try_element_at(F.col("snaps"), b.ord)
         snap_in = F.coalesce(snap.isNotNull() & (b.cut.isNull() | (snap.pub >= b.cut)), F.lit(False))
         version = snap_in & (~live | (state.hash != snap.hash))
         tomb = ~snap_in & live & ~F.array_contains(F.col("listed"), b.ord)
-        v_row = F.struct(b.ord.alias("ord"), snap.pub.alias("pub"), snap.hash.alias("hash"),
-                         F.lit(0).alias("del"), b.ord.alias("src")).cast(_LOG_ROW)
-        t_row = F.struct(b.ord.alias("ord"), state.pub.alias("pub"), state.hash.alias("hash"),
-                         F.lit(1).alias("del"), state.src.alias("src")).cast(_LOG_ROW)
-        new_log = (F.when(version, F.array_append(acc.log, v_row))
-                   .when(tomb, F.array_append(acc.log, t_row)).otherwise(acc.log))
-        new_out = (F.when(version, F.array_append(acc.out, F.struct(b.ord.alias("ord"), F.lit(0).alias("del"), b.ord.alias("src")).cast(_OUT_ROW)))
-                   .when(tomb, F.array_append(acc.out, F.struct(b.ord.alias("ord"), F.lit(1).alias("del"), state.src.alias("src")).cast(_OUT_ROW)))
-                   .otherwise(acc.out))
-        return F.struct(new_log.alias("log"), new_out.alias("out"))
+        src = F.when(version, b.ord).otherwise(state.src)
+        row = F.struct(b.ord.alias("ord"), F.when(version, snap.pub).otherwise(state.pub).alias("pub"),
+                       F.when(version, snap.hash).otherwise(state.hash).alias("hash"),
+                       F.when(version, 0).otherwise(1).alias("del"), src.alias("src")).cast(_LOG_ROW)
+        out = F.struct(b.ord.alias("ord"), F.when(version, 0).otherwise(1).alias("del"),
+                       src.alias("src")).cast(_OUT_ROW)
+        changed = version | tomb
+        return F.struct(F.when(changed, F.array_append(acc.log, row)).otherwise(acc.log).alias("log"),
+                        F.when(changed, F.array_append(acc.out, out)).otherwise(acc.out).alias("out"))
+
+    def step(acc, b):
+        # Bind the state row and the snapshot row once per run (a one-element transform is
+        # a local variable for higher-order functions), then decide.
+        state = F.try_element_at(F.filter(acc.log, lambda r: b.cut.isNull() | (r.pub >= b.cut)), F.lit(-1))
+        snap = F.try_element_at(F.col("snaps"), b.ord)
+        bound = F.array(F.struct(state.alias("state"), snap.alias("snap")))
+        return F.transform(bound, lambda v: decide(acc, b, v.state, v.snap))[0]
 
     return F.aggregate(visit, init, step).out
 
@@ -249,7 +254,12 @@ def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame
     extra = [c for c in snapshots.columns if c not in payload and c not in spec.meta]
     sources = snapshots.select(*payload, *extra, "meta_hash", "meta_business_key_hash", "meta_insert_date")
     if prior is not None and prior_runs:
+        # Only versions inside the first run's window can ever be a state again (the
+        # cutoff only grows), so older history never enters the shuffle.
         live_prior = prior.where(F.col("meta_is_deleted") == 0)
+        first_cut = cutoff(runs[0], spec) if runs else None
+        if first_cut is not None and ev is not None:
+            live_prior = live_prior.where(F.col(ev) >= F.lit(first_cut))
         sources = sources.unionByName(
             live_prior.select(*[c for c in sources.columns if c in live_prior.columns]),
             allowMissingColumns=True)

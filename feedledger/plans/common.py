@@ -135,7 +135,7 @@ def replayed_log(t: FeedTables, pulls: list[Pull]) -> DataFrame:
 
 
 def log_store(t: FeedTables, name: str = "dwh/jobs_base", schema: T.StructType = LOG_SCHEMA) -> LogStore:
-    return LogStore(t.spark, f"{t.work_dir}/{name}", schema)
+    return LogStore(t.spark, f"{t.work_dir}/{name}", schema, cluster_by=t.spec.event_time)
 
 
 def apply_to_store(t: FeedTables, store: LogStore, pulls: list[Pull],

@@ -119,7 +119,7 @@ def log_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedTables(spark, tables_dir)
     stored_log(t)
     wider = T.StructType(LOG_SCHEMA.fields + [T.StructField("source_ref", T.StringType(), True)])
-    store = LogStore(spark, log_store(t).root, wider)
+    store = LogStore(spark, log_store(t).root, wider, cluster_by=t.spec.event_time)
     log = catch_up(t, store, unloaded_pulls(t), extra={"source_ref": source_ref_text(F.col("record"))})
     return log.select(*LOG_COLUMNS, "source_ref")
 

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.operators import history, marts
-from feedledger.plans.common import LOG_COLUMNS, FeedTables, stored_log
+from feedledger.plans.common import LOG_COLUMNS, FeedTables, replayed_log
 
 VERSION_COLUMNS = LOG_COLUMNS + [
     "meta_valid_from", "meta_valid_to", "meta_valid_until", "meta_is_current", "meta_version",
@@ -43,7 +43,12 @@ class Warehouse:
 
     @cached_property
     def log(self) -> DataFrame:
-        log = self._log if self._log is not None else stored_log(self.t)
+        """The change log: given, or replayed from every loaded pull and written once to
+        the job folder (the views and marts below all read that copy)."""
+        if self._log is not None:
+            log = self._log
+        else:
+            log = self.t.materialize("jobs_base", replayed_log(self.t, self.t.loaded_pulls))
         return publish_view(log.select(*LOG_COLUMNS), "jobs_base")
 
     @cached_property

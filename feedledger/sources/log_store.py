@@ -36,10 +36,11 @@ class LogStore:
     """A change log stored under ``root``: ``attempts/<uuid>/run_id=<id>/`` hold rows and
     each file in ``_runs/`` is the manifest of one append, marking its runs complete."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, cluster_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.cluster_by = cluster_by
         self._cache: list[dict] | None = None
 
     # -- reading ----------------------------------------------------------
@@ -85,7 +86,8 @@ class LogStore:
         manifest naming every run and its folder is published in a single small write, so
         the runs of an append complete together or not at all.  Rows are range-partitioned
         by (run, key) first: a small run lands in one file, a large one (the first load)
-        is still split over many tasks.
+        is still split over many tasks.  With ``cluster_by`` set, each file is ordered by
+        that column so filters on it skip row groups.
         """
         runs = sorted(runs)
         if not runs:
@@ -98,6 +100,9 @@ class LogStore:
         key = self.schema.fields[0].name
         out = rows.select(*[f.name for f in self.schema.fields]).withColumn(
             "run_id", F.date_format("meta_insert_date", fmt)).repartitionByRange("run_id", key)
+        if self.cluster_by:
+            # Files ordered by event time: the lookback filter then skips whole row groups.
+            out = out.sortWithinPartitions("run_id", self.cluster_by)
         out.write.partitionBy("run_id").mode("errorifexists").parquet(attempt)
         written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, attempt) if n.startswith("run_id=")}
         manifest = {"runs": [

@@ -30,7 +30,7 @@ class FeedStream:
         self.t = t
         self.spark = t.spark
         self.root = root.rstrip("/")
-        self.store = LogStore(self.spark, f"{self.root}/jobs_base", LOG_SCHEMA)
+        self.store = LogStore(self.spark, f"{self.root}/jobs_base", LOG_SCHEMA, cluster_by=t.spec.event_time)
 
     # -- staging of landed rows -------------------------------------------
     def _stage_rows(self, batch: DataFrame, batch_id: int) -> None:
