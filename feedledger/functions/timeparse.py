@@ -16,14 +16,16 @@ def parse_feed_timestamp(text: Column) -> Column:
 
     Built from the matched fields, so the result does not depend on the session time zone
     and impossible dates (Feb 30, second 60, hour 24) give NULL instead of rolling over.
+    One pattern match validates the text, one split yields the six fields.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, FEED_TIMESTAMP_PATTERN, i).cast("int")
+    part = F.split(text, "[-T: ]")
+
+    def field(i: int) -> Column:
+        return part.getItem(i).cast("int")
 
-    second = part(6)
     return F.when(
-        text.rlike(FEED_TIMESTAMP_PATTERN) & (second <= 59),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), second),
+        text.rlike(FEED_TIMESTAMP_PATTERN) & (field(5) <= 59),
+        F.try_make_timestamp_ntz(field(0), field(1), field(2), field(3), field(4), field(5)),
     )
 
 

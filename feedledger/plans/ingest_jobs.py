@@ -106,6 +106,13 @@ def land_snapshot(records: DataFrame, root: str, day: dt.date) -> int:
     return n
 
 
+def read_landed_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """Records landed for one date (its NDJSON copy), one variant per record; only that
+    date's folder is listed and read."""
+    text = spark.read.text(f"{root}/{day.isoformat()}/ndjson")
+    return text.select(F.try_parse_json("value").alias("record"))
+
+
 def land_pull_files(spark: SparkSession, tables_dir: str, pull_ids: list[int] | None = None) -> DataFrame:
     """Land each pull's parseable records under a folder for its snapshot date, once as
     NDJSON and once as JSON arrays; returns the records written per date."""
@@ -134,12 +141,20 @@ def _pull_by_id(t: FeedTables, pull_id: int | None) -> Pull:
     return Pull(row.pull_id, row.snapshot_date, row.pulled_at)
 
 
+def unparseable_records(files: DataFrame) -> DataFrame:
+    """Lines, files or elements of landed files that are not JSON objects, with reasons."""
+    recs = file_records(files)
+    return recs.where(F.col("reason").isNotNull() | ~variant_is_object(F.col("record"))).select(
+        "pull_id", "file_name", "position",
+        F.coalesce(F.col("reason"), F.lit("record is not an object")).alias("reason"))
+
+
 def staged_records(files: DataFrame, pull: Pull, strict: bool = False) -> DataFrame:
     """A pull's records as untyped JSON text tagged with load time and source date;
     unparseable lines fail in strict mode."""
     recs = file_records(files.where(F.col("pull_id") == pull.pull_id))
     if strict:
-        bad = recs.where(F.col("reason").isNotNull() | ~variant_is_object(F.col("record"))).limit(1).collect()
+        bad = unparseable_records(files.where(F.col("pull_id") == pull.pull_id)).limit(1).collect()
         if bad:
             raise ValueError(f"unparseable record in {bad[0].file_name} at {bad[0].position}")
     ok = recs.where(F.col("reason").isNull() & variant_is_object(F.col("record")))
@@ -159,6 +174,9 @@ def load_raw_staging(spark: SparkSession, tables_dir: str, pull_id: int | None =
     rows = staged_records(t.files, pull, strict).select(
         F.monotonically_increasing_id().alias("raw_id"), "ingested_at", "source_date", "raw_data")
     rows.write.mode("overwrite").parquet(path)
+    if not strict:
+        unparseable_records(t.files.where(F.col("pull_id") == pull.pull_id)).write.mode(
+            "overwrite").parquet(f"{t.work_dir}/sta/jobs_raw_rejects")
     return writers.read_parquet(spark, path, writers.RAW_STAGING_SCHEMA)
 
 
