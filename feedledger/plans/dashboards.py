@@ -197,13 +197,18 @@ def company_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def postings_by_company_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active postings by company and location through the star schema.  The company
-    dimension is reduced to distinct (key, name) first so two logos do not double-count."""
+    """Active postings by company and location through the star schema.
+
+    Facts are counted per (company key, location key) first - partial aggregation before
+    the shuffle, so one employer holding a large share of the postings costs one row per
+    task - and only those counts meet the dimensions.  The company dimension is reduced to
+    distinct (key, name) so two logos do not double-count."""
     wh = _wh(spark, tables_dir)
+    per_keys = wh.fact_active.groupBy("dim_company_key", "dim_location_key").agg(F.count(F.lit(1)).alias("n"))
     comp = wh.dim_company.select("dim_company_key", "company_name").distinct()
     loc = wh.dim_location.select("dim_location_key", "location_name")
-    return (wh.fact_active.join(comp, "dim_company_key").join(loc, "dim_location_key")
-            .groupBy("company_name", "location_name").agg(F.count(F.lit(1)).alias("n")))
+    return (per_keys.join(comp, "dim_company_key").join(loc, "dim_location_key")
+            .groupBy("company_name", "location_name").agg(F.sum("n").alias("n")))
 
 
 def postings_with_tag(spark: SparkSession, tables_dir: str, tag: str = "python") -> DataFrame:
