@@ -62,7 +62,7 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs write their tables and lineage cuts below it, so every executor can read them.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse output")
     return root.rstrip("/")
