@@ -253,7 +253,7 @@ def tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-# Reference SQL (DuckDB) for the per-employer activity, used as a test.
+# The same per-employer activity in DuckDB SQL, an independent test.
 COMPANY_ACTIVITY_SQL = """
 SELECT company_name, count(*) AS n_rows, count(DISTINCT id) AS n_postings,
        count(DISTINCT pull_id) AS n_pulls
@@ -302,7 +302,7 @@ def posting_survival(spark: SparkSession, tables_dir: str, days: tuple[int, ...]
     ).withColumn("share_open", F.col("still_open") / F.col("at_risk"))
 
 
-# Reference SQL (DuckDB) for the late arrivals, over the de-duplicated rows of loaded pulls.
+# Late arrivals in DuckDB SQL over the de-duplicated rows of loaded pulls (an independent test).
 def _late_arrivals_sql() -> str:
     return f"""
 SELECT job_id, publication_date, first_seen,

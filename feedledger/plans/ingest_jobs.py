@@ -261,7 +261,7 @@ def legacy_bootstrap_then_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the typed and de-duplicated postings, used as tests
+# Typed and de-duplicated postings in DuckDB SQL, independent tests of the jobs above
 # ---------------------------------------------------------------------------
 
 def _enc(expr: str) -> str:

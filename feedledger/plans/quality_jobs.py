@@ -86,7 +86,7 @@ def warehouse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the landed-data checks, used as tests.
+# The same checks in DuckDB SQL, an independent test of the jobs above.
 NULL_IDS_SQL = """
 SELECT CAST(pull_id AS VARCHAR) AS source, count(*) AS n FROM postings_landed
 WHERE id IS NULL GROUP BY pull_id

@@ -126,7 +126,7 @@ def snapshot_profile(spark: SparkSession, tables_dir: str, pull_id: int | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), used as tests of the jobs above
+# The same profiles in DuckDB SQL, independent tests of the jobs above
 # ---------------------------------------------------------------------------
 
 # The last loaded pull that has landed rows.

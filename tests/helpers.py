@@ -16,6 +16,7 @@ PAYLOAD_SCHEMA = (
     "description string, tags array<string>"
 )
 
+# A made-up posting; test cases vary single fields of it.
 BASE = dict(
     title="Data Engineer", category="Data", job_type="full_time", url="https://jobs.example/1",
     company="Acme", company_logo="a.png", publication_date=dt.datetime(2025, 4, 1, 23, 30),

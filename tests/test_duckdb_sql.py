@@ -55,7 +55,7 @@ def duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     got = Counter(tuple(norm(v) for v in r) for r in job(spark, path).collect())
     want = Counter(duck(path, sql))

@@ -6,6 +6,7 @@ from feedledger.functions.digests import digest
 from feedledger.functions.salary import has_bonus_words, salary_band, salary_estimate
 from feedledger.functions.timeparse import parse_feed_timestamp
 
+# Made-up salary texts with the expected estimate, minimum, maximum, mean and bonus flag.
 SALARIES = [
     ("$95,000 - $110,000 + $5,000 performance-based bonus", 102500, 95000, 110000, 102500.0, True),
     ("$90,000", 90000, 90000, 90000, 90000.0, False),

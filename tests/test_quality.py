@@ -5,8 +5,8 @@ from feedledger.plans import ingest_jobs
 from feedledger.plans.common import FeedTables
 
 
-def test_starter_checks(spark):
-    # The two tiny starter tables: ids 1 and NULL, and id 1 alone.
+def test_unique_and_not_null_checks(spark):
+    # Two tiny made-up tables: ids 1 and NULL, and id 1 alone.
     first = spark.createDataFrame([(1,), (None,)], "id int")
     second = spark.createDataFrame([(1,)], "id int")
     assert check_unique(first, "id").count() == 0
