@@ -34,13 +34,16 @@ class FeedStream:
 
     # -- staging of landed rows -------------------------------------------
     def _stage_rows(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/landed/batch={batch_id}")
+        """Stage a micro-batch of landed rows, one folder per pull inside the batch's own
+        folder (a replayed batch overwrites itself; reading a pull lists only its folders)."""
+        batch.write.mode("overwrite").partitionBy("pull_id").parquet(f"{self.root}/landed/batch={batch_id}")
 
     def staged(self) -> DataFrame:
         schema = self.t.landed.schema
         if not fs.list_names(self.spark, f"{self.root}/landed"):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/landed")
+        return self.spark.read.parquet(f"{self.root}/landed").select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     # -- applying complete pulls ------------------------------------------
     def _mark_ready(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,12 +72,11 @@ class FeedStream:
         snaps = dedupe_per_pull(typed.valid).join(runs, "pull_id")
         listed = (typed.rejects.where(F.col("id").isNotNull()).select("pull_id", F.col("id").alias("job_id"))
                   .distinct().join(runs, "pull_id").select("meta_insert_date", "job_id"))
-        known = self.store.read().select("job_id").distinct()
         first_run = pulls[0].pulled_at
         apply_to_store(self.t, self.store, pulls, snapshots=snaps, listed=listed)
-        self._write_changes(known, first_run)
+        self._write_changes(first_run)
 
-    def _write_changes(self, known_before: DataFrame, first_run) -> None:
+    def _write_changes(self, first_run) -> None:
         """Change feed of the rows just appended: new (first row of a key), updated or
         deleted; one folder per run, so writing a run again replaces it."""
         log = self.store.read()
