@@ -25,3 +25,20 @@ def test_read_one_landed_day(spark, data_root):
     n = ingest_jobs.land_snapshot(recs, root, day)
     back = ingest_jobs.read_landed_day(spark, root, day)
     assert back.count() == n and back.where("record IS NULL").count() == 0
+
+
+def test_read_records_from_disk(spark, scratch):
+    from feedledger.sources.landed_files import read_records
+    # Made-up landed files in the three shapes.
+    with open(f"{scratch}/e.json", "w") as f:
+        f.write('{"job-count": 2, "jobs": [{"id": 1, "x": {"a": 1}}, {"id": 2}]}')
+    with open(f"{scratch}/a.json", "w") as f:
+        f.write('[\n  {"id": 3, "title": "caf\\u00e9"},\n  {"id": 4}\n]\n')
+    with open(f"{scratch}/n.ndjson", "w") as f:
+        f.write('{"id": 5}\n\n{"id": 6, "t": "trunc\n{"id": 7}')
+    env = read_records(spark, f"{scratch}/e.json", "envelope").collect()
+    assert len(env) == 2
+    arr = read_records(spark, f"{scratch}/a.json", "json_array").collect()
+    assert len(arr) == 2
+    nd = read_records(spark, f"{scratch}/n.ndjson", "ndjson").collect()
+    assert len(nd) == 3 and sum(r.reason is not None for r in nd) == 1
