@@ -97,26 +97,44 @@ class FeedTables:
             self._materialized[name] = self.spark.read.schema(df.schema).parquet(path)
         return self._materialized[name]
 
+    def _runs(self) -> DataFrame:
+        """pull_id -> run time; one row per pull of the schedule, small by construction."""
+        return F.broadcast(self.pulls.select("pull_id", F.col("pulled_at").alias("meta_insert_date")))
+
+    def _deduped(self, landed: DataFrame) -> DataFrame:
+        return dedupe_per_pull(type_landed_postings(landed).valid).join(self._runs(), "pull_id")
+
+    def _listed(self, landed: DataFrame) -> DataFrame:
+        return (type_landed_postings(landed).rejects.where(F.col("id").isNotNull())
+                .select("pull_id", F.col("id").alias("job_id")).distinct().join(self._runs(), "pull_id")
+                .select("meta_insert_date", "job_id"))
+
     @cached_property
     def deduped(self) -> DataFrame:
         """One typed row per (pull, posting) for every landed pull, with the pull's run time
         as meta_insert_date; written once per job."""
-        runs = F.broadcast(self.pulls.select("pull_id", F.col("pulled_at").alias("meta_insert_date")))
-        return self.materialize("snapshots", dedupe_per_pull(self.typed.valid).join(runs, "pull_id"))
+        return self.materialize("snapshots", self._deduped(self.landed))
 
     @cached_property
     def listed_rejects(self) -> DataFrame:
         """(meta_insert_date, job_id) of ids listed only in rows that failed validation."""
-        runs = F.broadcast(self.pulls.select("pull_id", F.col("pulled_at").alias("meta_insert_date")))
-        return (self.typed.rejects.where(F.col("id").isNotNull())
-                .select("pull_id", F.col("id").alias("job_id")).distinct().join(runs, "pull_id")
-                .select("meta_insert_date", "job_id"))
+        return self._listed(self.landed)
+
+    def _few(self, pulls: list[Pull]) -> bool:
+        """A small share of the pulls: read only their rows (the pull filter reaches the scan)."""
+        return len(pulls) * 4 <= len(self.loaded_pulls)
 
     def snapshots_of(self, pulls: list[Pull]) -> DataFrame:
         ids = [p.pull_id for p in pulls]
+        if self._few(pulls):
+            key = "snapshots-" + "-".join(str(i) for i in sorted(ids))
+            return self.materialize(key, self._deduped(self.landed.where(F.col("pull_id").isin(ids))))
         return self.deduped.where(F.col("pull_id").isin(ids))
 
     def listed_of(self, pulls: list[Pull]) -> DataFrame:
+        ids = [p.pull_id for p in pulls]
+        if self._few(pulls):
+            return self._listed(self.landed.where(F.col("pull_id").isin(ids)))
         runs = [p.pulled_at for p in pulls]
         return self.listed_rejects.where(F.col("meta_insert_date").isin(runs))
 
