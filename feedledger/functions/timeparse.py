@@ -42,3 +42,15 @@ def midnight_minus_days(run_ts: dt.datetime, days: int) -> dt.datetime:
 def day_number(c: Column) -> Column:
     """Days since 1970-01-01 of a date or timestamp (integer, comparable across engines)."""
     return F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1)))
+
+
+def ts_lit(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal holding exactly this wall-clock time.
+
+    Built from text, so neither the session time zone nor the Python process's zone can
+    shift it (a plain ``lit`` of a naive datetime is a zoned timestamp)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def ts_lits(values) -> list[Column]:
+    return [ts_lit(v) for v in values]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedledger.functions.timeparse import day_number, midnight_minus_days
+from feedledger.functions.timeparse import day_number, midnight_minus_days, ts_lit
 from feedledger.spec import POSTINGS, FeedSpec
 
 # Open end of a version's validity in the type-2 view.
@@ -48,7 +48,7 @@ def in_window(df: DataFrame, run_ts: dt.datetime, spec: FeedSpec) -> DataFrame:
     c = cutoff(run_ts, spec)
     if c is None:
         return df
-    return df.where(F.col(spec.event_time) >= F.lit(c))
+    return df.where(F.col(spec.event_time) >= ts_lit(c))
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str = "meta_insert_date") -> DataFrame:
@@ -76,7 +76,7 @@ def snapshot_delta(snapshot: DataFrame, log: DataFrame, run_ts: dt.datetime,
     """
     snap = in_window(snapshot, run_ts, spec)
     state = comparison_state(log, run_ts, spec)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ts_lit(run_ts)
     versions = (
         snap.join(state.select(spec.key, "meta_hash"), [spec.key, "meta_hash"], "left_anti")
         .withColumns({"meta_insert_date": ts, "meta_is_deleted": F.lit(0)})
@@ -113,7 +113,7 @@ def scd2_versions(log: DataFrame, spec: FeedSpec = POSTINGS) -> DataFrame:
     return log.select(
         *log.columns,
         F.col("meta_insert_date").alias("meta_valid_from"),
-        F.coalesce(nxt - F.expr("INTERVAL 1 DAY"), F.lit(VALID_TO_OPEN).cast("timestamp_ntz")).alias("meta_valid_to"),
+        F.coalesce(nxt - F.expr("INTERVAL 1 DAY"), ts_lit(VALID_TO_OPEN)).alias("meta_valid_to"),
         nxt.alias("meta_valid_until"),
         nxt.isNull().cast("int").alias("meta_is_current"),
         F.row_number().over(w).alias("meta_version"),
@@ -223,7 +223,7 @@ def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame
         parts.append(narrow(listed_keys, "R", False))
     if prior is not None and prior_runs:
         first_cut = cutoff(runs[0], spec) if runs else None
-        live = prior if first_cut is None or ev is None else prior.where(F.col(ev) >= F.lit(first_cut))
+        live = prior if first_cut is None or ev is None else prior.where(F.col(ev) >= ts_lit(first_cut))
         parts.append(narrow(live, "L", True))
     events = parts[0]
     for p in parts[1:]:
@@ -259,7 +259,7 @@ def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame
         live_prior = prior.where(F.col("meta_is_deleted") == 0)
         first_cut = cutoff(runs[0], spec) if runs else None
         if first_cut is not None and ev is not None:
-            live_prior = live_prior.where(F.col(ev) >= F.lit(first_cut))
+            live_prior = live_prior.where(F.col(ev) >= ts_lit(first_cut))
         sources = sources.unionByName(
             live_prior.select(*[c for c in sources.columns if c in live_prior.columns]),
             allowMissingColumns=True)

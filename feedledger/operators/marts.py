@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedledger.functions.digests import key_digest
+from feedledger.functions.timeparse import ts_lit
 
 UNKNOWN = "UNKNOWN"
 
@@ -25,7 +26,7 @@ FACT_COLUMNS = [
 
 
 def _ts(run_ts: dt.datetime):
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return ts_lit(run_ts)
 
 
 def dim_company(versions: DataFrame, run_ts: dt.datetime) -> DataFrame:

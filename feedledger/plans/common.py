@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedledger.functions.timeparse import ts_lits
 from feedledger.operators.history import replay_delta
 from feedledger.operators.validate import Validated, dedupe_per_pull, type_landed_postings
 from feedledger.sources import fs
@@ -136,7 +137,7 @@ class FeedTables:
         if self._few(pulls):
             return self._listed(self.landed.where(F.col("pull_id").isin(ids)))
         runs = [p.pulled_at for p in pulls]
-        return self.listed_rejects.where(F.col("meta_insert_date").isin(runs))
+        return self.listed_rejects.where(F.col("meta_insert_date").isin(ts_lits(runs)))
 
     def snapshot_rows(self, pull: Pull) -> DataFrame:
         """The pull's de-duplicated typed rows (payload columns and digests)."""
@@ -166,9 +167,9 @@ def apply_to_store(t: FeedTables, store: LogStore, pulls: list[Pull],
     if todo:
         chosen = [p for p in pulls if p.pulled_at in set(todo)]
         snaps = snapshots if snapshots is not None else t.snapshots_of(chosen)
-        snaps = snaps.where(F.col("meta_insert_date").isin(todo))
+        snaps = snaps.where(F.col("meta_insert_date").isin(ts_lits(todo)))
         lst = listed if listed is not None else t.listed_of(chosen)
-        lst = lst.where(F.col("meta_insert_date").isin(todo))
+        lst = lst.where(F.col("meta_insert_date").isin(ts_lits(todo)))
         prior_runs = store.completed_runs()
         prior = store.read() if prior_runs else None
         delta = replay_delta(snaps, todo, prior=prior, prior_runs=prior_runs,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedledger.functions.timeparse import ts_lit
 from feedledger.operators import history, marts
 from feedledger.operators.validate import dedupe_per_pull, type_records
 from feedledger.plans.common import (
@@ -145,9 +146,9 @@ def incremental_lifecycle(fact: DataFrame, log: DataFrame, changed: DataFrame, r
     keep = fact.join(keys, "job_id", "left_anti").select(*fact.columns)
     moved = keep.withColumns({
         "job_open_days": F.when(F.col("meta_is_deleted") == 0,
-                                F.datediff(F.to_date(F.lit(run_ts)), F.to_date("publication_date"))
+                                F.datediff(F.lit(run_ts.date()), F.to_date("publication_date"))
                                 ).otherwise(F.col("job_open_days")).cast("int"),
-        "meta_insert_date_fct": F.lit(run_ts).cast("timestamp_ntz"),
+        "meta_insert_date_fct": ts_lit(run_ts),
     })
     return moved.unionByName(redo.select(*fact.columns)).select(*fact.columns)
 
@@ -165,5 +166,5 @@ def incremental_marts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     if not later:
         return fact0
     run_ts = later[-1].pulled_at
-    changed = log.where(F.col("meta_insert_date") > F.lit(t.loaded_pulls[-1].pulled_at))
+    changed = log.where(F.col("meta_insert_date") > ts_lit(t.loaded_pulls[-1].pulled_at))
     return publish_switch(t, incremental_lifecycle(fact0, log, changed, run_ts), "dm", "fct_job_postings_lifecycle")

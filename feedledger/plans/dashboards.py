@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedledger.functions.salary import salary_estimate
+from feedledger.functions.timeparse import ts_lit
 from feedledger.plans.common import FeedTables
 from feedledger.plans.ingest_jobs import DEDUPED_POSTINGS_SQL
 from feedledger.plans.marts_jobs import Warehouse
@@ -295,7 +296,7 @@ def posting_survival(spark: SparkSession, tables_dir: str, days: tuple[int, ...]
     horizons = F.array(*[F.lit(d) for d in days])
     per = life.select("job_id", "category", "first_seen", "closed_at", F.explode(horizons).alias("days"))
     at = F.col("first_seen") + F.make_dt_interval(F.col("days"))
-    observable = per.where(at <= F.lit(run_ts))
+    observable = per.where(at <= ts_lit(run_ts))
     open_then = F.col("closed_at").isNull() | (F.col("closed_at") > at)
     return observable.groupBy("category", "days").agg(
         F.count(F.lit(1)).alias("at_risk"), F.sum(open_then.cast("bigint")).alias("still_open")

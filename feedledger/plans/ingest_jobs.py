@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedledger.functions.timeparse import parse_feed_timestamp
+from feedledger.functions.timeparse import parse_feed_timestamp, ts_lit
 from feedledger.operators.validate import (
     TYPED_COLUMNS, Validated, dedupe_per_pull, type_records, variant_is_object,
 )
@@ -158,7 +158,7 @@ def staged_records(files: DataFrame, pull: Pull, strict: bool = False) -> DataFr
         if bad:
             raise ValueError(f"unparseable record in {bad[0].file_name} at {bad[0].position}")
     ok = recs.where(F.col("reason").isNull() & variant_is_object(F.col("record")))
-    return ok.select(F.lit(pull.pulled_at).cast("timestamp_ntz").alias("ingested_at"),
+    return ok.select(ts_lit(pull.pulled_at).alias("ingested_at"),
                      F.lit(pull.snapshot_date).alias("source_date"),
                      F.to_json("record").alias("raw_data"))
 

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedledger.functions.timeparse import ts_lit, ts_lits
 from feedledger.plans.common import FeedTables
 from feedledger.plans.marts_jobs import Warehouse
 
@@ -55,7 +56,7 @@ def closure_examples(versions: DataFrame, instants: list[dt.datetime], horizon_d
     table of instants); the label is a semi-join to the posting's tombstones."""
     first = F.min("meta_insert_date").over(Window.partitionBy("job_id"))
     v = versions.withColumn("first_seen", first)
-    inst = F.array(*[F.lit(i).cast("timestamp_ntz") for i in instants])
+    inst = F.array(*ts_lits(instants))
     live = v.where(F.col("meta_is_deleted") == 0).withColumn(
         "at", F.explode(F.filter(inst, lambda i: (F.col("meta_valid_from") <= i) & (
             F.col("meta_valid_until").isNull() | (i < F.col("meta_valid_until"))))))
@@ -96,7 +97,7 @@ def predict_posting_closure(spark: SparkSession, tables_dir: str, horizon_days:
     model = closure_model(examples).fit(examples)
     first = wh.versions.groupBy("job_id").agg(F.min("meta_insert_date").alias("first_seen"))
     now = wh.versions.where(F.col("meta_is_current") == 1).where(F.col("meta_is_deleted") == 0).join(first, "job_id")
-    scored = model.transform(_features(now, F.lit(run_ts), horizon_days))
+    scored = model.transform(_features(now, ts_lit(run_ts), horizon_days))
     prob = F.get(vector_to_array("probability"), 1)
     return scored.select("job_id", "title", "category", prob.alias("closure_probability"),
                          (prob >= 0.5).alias("likely_to_close"))

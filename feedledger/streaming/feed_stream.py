@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedledger.functions.timeparse import ts_lit
 from feedledger.operators.validate import dedupe_per_pull, type_landed_postings
 from feedledger.plans.common import LOG_COLUMNS, LOG_SCHEMA, FeedTables, apply_to_store
 from feedledger.sources import fs
@@ -80,8 +81,8 @@ class FeedStream:
         """Change feed of the rows just appended: new (first row of a key), updated or
         deleted; one folder per run, so writing a run again replaces it."""
         log = self.store.read()
-        appended = log.where(F.col("meta_insert_date") >= F.lit(first_run))
-        earlier = log.where(F.col("meta_insert_date") < F.lit(first_run)).select("job_id").distinct()
+        appended = log.where(F.col("meta_insert_date") >= ts_lit(first_run))
+        earlier = log.where(F.col("meta_insert_date") < ts_lit(first_run)).select("job_id").distinct()
         w = Window.partitionBy("job_id").orderBy("meta_insert_date")
         ranked = appended.withColumn("_n", F.row_number().over(w)).join(
             earlier.withColumn("_seen", F.lit(True)), "job_id", "left")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedledger.functions.timeparse import ts_lit
 from feedledger.operators.validate import add_digests
 from feedledger.plans.common import LOG_COLUMNS, LOG_SCHEMA
 
@@ -52,7 +53,7 @@ def as_set(df: DataFrame, cols: list[str] | None = None) -> set:
 
 
 def stamp(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return df.withColumn("meta_insert_date", F.lit(run_ts).cast("timestamp_ntz"))
+    return df.withColumn("meta_insert_date", ts_lit(run_ts))
 
 
 def log_rows(df: DataFrame) -> DataFrame:

@@ -63,3 +63,16 @@ def test_digest_encoding_of_timestamps_and_arrays(spark):
     got = df.select(digest(df, ["t", "tags"])).collect()[0][0]
     text = "26:2026-05-03 14:22:10.000000" + "9:3:SQLN1:é"
     assert got == hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def test_timestamp_literals_ignore_the_session_zone(spark):
+    from feedledger.functions.timeparse import ts_lit
+    wall = dt.datetime(2026, 3, 8, 2, 30)  # does not exist in New York local time
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(ts_lit(wall).alias("t")).collect()[0]
+        df = spark.createDataFrame([(wall,)], "t timestamp_ntz")
+        assert row.t == wall and df.where(F.col("t") == ts_lit(wall)).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

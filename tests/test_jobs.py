@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from feedledger.functions.timeparse import ts_lit
 from feedledger.plans import (
     approx_jobs, daily_jobs, dashboards, history_jobs, ingest_jobs, marts_jobs, quality_jobs,
     snapshot_jobs,
@@ -147,7 +148,7 @@ def test_catch_up_and_incremental_equal_rebuild(spark, folder):
     later = daily_jobs.unloaded_pulls(t)
     log = daily_jobs.catch_up(t, store, later)
     first_unloaded = later[0].pulled_at
-    assert as_set(log.where(F.col("meta_insert_date") < F.lit(first_unloaded))) == base
+    assert as_set(log.where(F.col("meta_insert_date") < ts_lit(first_unloaded))) == base
     # A retried catch-up appends nothing.
     assert as_set(daily_jobs.catch_up(t, store, later)) == as_set(log)
     inc = daily_jobs.incremental_marts_refresh(spark, folder)
@@ -177,7 +178,7 @@ def test_log_schema_evolution_adds_no_versions(spark, folder):
     assert as_set(evolved.select(*LOG_COLUMNS)) == as_set(plain)
     t = FeedTables(spark, folder)
     first_unloaded = daily_jobs.unloaded_pulls(t)[0].pulled_at
-    assert evolved.where((F.col("meta_insert_date") < F.lit(first_unloaded)) & F.col("source_ref").isNotNull()).count() == 0
+    assert evolved.where((F.col("meta_insert_date") < ts_lit(first_unloaded)) & F.col("source_ref").isNotNull()).count() == 0
 
 
 def test_resume_equals_uninterrupted(spark, folder):
@@ -189,7 +190,7 @@ def test_resume_equals_uninterrupted(spark, folder):
     apply_to_store(t, store, pulls[:5])
     # Rows of the sixth run left behind by a stop before its commit.
     from feedledger.plans.common import replayed_log
-    rows = replayed_log(t, pulls[:6]).where(F.col("meta_insert_date") == F.lit(pulls[5].pulled_at))
+    rows = replayed_log(t, pulls[:6]).where(F.col("meta_insert_date") == ts_lit(pulls[5].pulled_at))
     rows.withColumn("run_id", F.date_format("meta_insert_date", "yyyyMMddHHmmssSSSSSS")).limit(3) \
         .write.partitionBy("run_id").parquet(f"{store.root}/attempts/stopped")
     resumed = history_jobs.resume_replay(t, log_store(t))

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedledger.functions.timeparse import ts_lit
 from feedledger.operators import history
 from tests.helpers import as_set, empty_log, log_rows, posting, snapshot, stamp
 
@@ -42,7 +43,7 @@ def test_fold_equals_pull_by_pull(spark, hist):
     stamped = None
     for r, run in enumerate(RUNS):
         snap = snapshot(spark, per_run[r]) if per_run[r] else snapshot(spark, [posting(0)]).limit(0)
-        keys = listed_df.where(F.col("meta_insert_date") == F.lit(run)).select("job_id")
+        keys = listed_df.where(F.col("meta_insert_date") == ts_lit(run)).select("job_id")
         delta = history.snapshot_delta(snap, log, run, listed_keys=keys)
         log = spark.createDataFrame(log.unionByName(log_rows(delta)).collect(), log.schema)
         s = stamp(snap, run)
@@ -50,9 +51,9 @@ def test_fold_equals_pull_by_pull(spark, hist):
     folded = log_rows(history.replay_delta(stamped, RUNS, listed_keys=listed_df))
     assert as_set(folded) == as_set(log)
     # The same pulls in two batches: the second batch starts from the stored first part.
-    first = log_rows(history.replay_delta(stamped.where(F.col("meta_insert_date") < F.lit(RUNS[2])), RUNS[:2],
+    first = log_rows(history.replay_delta(stamped.where(F.col("meta_insert_date") < ts_lit(RUNS[2])), RUNS[:2],
                                           listed_keys=listed_df))
     first = spark.createDataFrame(first.collect(), log.schema)
-    rest = log_rows(history.replay_delta(stamped.where(F.col("meta_insert_date") >= F.lit(RUNS[2])), RUNS[2:],
+    rest = log_rows(history.replay_delta(stamped.where(F.col("meta_insert_date") >= ts_lit(RUNS[2])), RUNS[2:],
                                          prior=first, prior_runs=RUNS[:2], listed_keys=listed_df))
     assert as_set(first.unionByName(rest)) == as_set(log)
