@@ -16,8 +16,7 @@ from feedledger.operators.validate import dedupe_per_pull, type_records
 from feedledger.plans.common import (
     LOG_COLUMNS, LOG_SCHEMA, FeedTables, apply_to_store, log_store, stored_log,
 )
-from feedledger.plans.marts_jobs import VERSION_COLUMNS, Warehouse, publish_table, publish_view
-from feedledger.sources import fs
+from feedledger.plans.marts_jobs import Warehouse, publish_table
 from feedledger.sources.landed_files import file_records
 from feedledger.sources.log_store import LogStore
 from feedledger.sources.tables import Pull, pull_schedule
@@ -125,18 +124,6 @@ def log_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.select(*LOG_COLUMNS, "source_ref")
 
 
-def publish_switch(t: FeedTables, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Write a new version of a table to a fresh folder, then switch the table's pointer to
-    it; readers never see a half-written table."""
-    base = f"{t.work_dir}/{layer}/{name}"
-    path = f"{base}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    fs.write_text(t.spark, f"{base}/_current", path)
-    out = t.spark.read.schema(df.schema).parquet(fs.read_text(t.spark, f"{base}/_current"))
-    out.createOrReplaceTempView(name)
-    return out
-
-
 def incremental_lifecycle(fact: DataFrame, log: DataFrame, changed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Refresh the lifecycle fact after new log rows: re-derive only postings with new rows
     (from their whole history), and for the rest only move the open days and the fact's
@@ -159,7 +146,7 @@ def incremental_marts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     t = FeedTables(spark, tables_dir)
     base_log = stored_log(t)
     first = Warehouse(t, run_ts=t.loaded_pulls[-1].pulled_at, log=base_log)
-    fact0 = publish_switch(t, first.fact_lifecycle, "dm", "fct_job_postings_lifecycle")
+    fact0 = publish_table(t, first.fact_lifecycle, "dm", "fct_job_postings_lifecycle")
     later = unloaded_pulls(t)
     store = log_store(t)
     log = catch_up(t, store, later)
@@ -167,4 +154,4 @@ def incremental_marts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
         return fact0
     run_ts = later[-1].pulled_at
     changed = log.where(F.col("meta_insert_date") > ts_lit(t.loaded_pulls[-1].pulled_at))
-    return publish_switch(t, incremental_lifecycle(fact0, log, changed, run_ts), "dm", "fct_job_postings_lifecycle")
+    return publish_table(t, incremental_lifecycle(fact0, log, changed, run_ts), "dm", "fct_job_postings_lifecycle")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedledger.functions.timeparse import ts_lit
 from feedledger.operators.validate import add_digests

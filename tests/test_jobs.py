@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.timeparse import ts_lit
 from feedledger.plans import (
-    approx_jobs, daily_jobs, dashboards, history_jobs, ingest_jobs, marts_jobs, quality_jobs,
-    snapshot_jobs,
+    approx_jobs, daily_jobs, dashboards, history_jobs, ingest_jobs, quality_jobs, snapshot_jobs,
 )
 from feedledger.plans.common import LOG_COLUMNS, FeedTables, log_store, stored_log
 from feedledger.plans.marts_jobs import Warehouse
@@ -182,7 +181,6 @@ def test_log_schema_evolution_adds_no_versions(spark, folder):
 
 
 def test_resume_equals_uninterrupted(spark, folder):
-    import importlib.util
     t = FeedTables(spark, folder)
     store = log_store(t)
     from feedledger.plans.common import apply_to_store
@@ -271,7 +269,6 @@ def test_profiles_follow_their_rules(spark, folder):
 
 
 def test_salary_changes_and_survival_brute_force(spark, folder):
-    from feedledger.functions.salary import salary_estimate
     wh = Warehouse(FeedTables(spark, folder))
     hist = defaultdict(list)
     for r in wh.versions.collect():
