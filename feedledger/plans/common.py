@@ -4,6 +4,7 @@ snapshots, the replayed change log and the warehouse folders."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -128,7 +129,7 @@ class FeedTables:
     def snapshots_of(self, pulls: list[Pull]) -> DataFrame:
         ids = [p.pull_id for p in pulls]
         if self._few(pulls):
-            key = "snapshots-" + "-".join(str(i) for i in sorted(ids))
+            key = "snapshots-" + hashlib.sha1(",".join(str(i) for i in sorted(ids)).encode()).hexdigest()[:16]
             return self.materialize(key, self._deduped(self.landed.where(F.col("pull_id").isin(ids))))
         return self.deduped.where(F.col("pull_id").isin(ids))
 
