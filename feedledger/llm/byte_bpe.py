@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from feedledger.llm.batches import with_column
 
 #: Distinct pre-tokens whose ids a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 #: Characters with the Unicode property White_Space, as first and last code point of runs.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.llm import byte_bpe, decontamination, language_id, line_dedup, quality_rules, toxicity
+from feedledger.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join, quality_model, quality_rules, toxicity
 from feedledger.llm.samples import fold
 from feedledger.sources import fs
 from feedledger.sources.tables import read_table
@@ -55,3 +55,20 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity.fit(docs, labels.where(fold("doc_id", 5) != 0)))
     return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), fs.fresh_folder(spark, "ngram-join"))
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents labelled as good text."""
+    return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
+def judge_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document and whether it is usual for trusted text of its language."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    found = quality_model.judged(docs, trusted_documents(spark, folder), fs.fresh_folder(spark, "quality-model"))
+    return found.drop("text")

@@ -41,14 +41,14 @@ def dropped_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> D
     """(doc_id, text_hash, dropped): per document with lines to drop, its bitmap as an array
     of (word, bits); bit b of word w stands for line 64 * w + b."""
     runs = ["key_a", "key_b", "salt"]
-    lines = (occurrences(docs, min_length).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
-             .repartitionByRange(*runs))
+    hashed = occurrences(docs, min_length).checkpoint()  # read for the bounds of the ranges, too
+    lines = hashed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).repartitionByRange(*runs)
     in_order = Window.partitionBy(*runs).orderBy("doc_id", "position")
     first = ~F.lag("doc_id").over(in_order).eqNullSafe(F.col("doc_id")) | (F.row_number().over(in_order) == 1)
     shared = (lines.withColumn("first", first).groupBy("key_a", "key_b").agg(F.count_if("first").alias("n_docs"))
               .where(F.col("n_docs") >= min_docs).select("key_a", "key_b"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % 64)
-    return (lines.join(shared, ["key_a", "key_b"])
+    return (hashed.join(shared, ["key_a", "key_b"])
             .groupBy("doc_id", "text_hash", F.floor(F.col("position") / 64).cast("int").alias("word"))
             .agg(F.bit_or(bit).alias("bits"))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("dropped")))
