@@ -2,13 +2,17 @@
 
 A document is the set of its five-word shingles.  If two sets have a similarity of 0.8 or
 more, then under any order of all shingles their prefixes (a fifth of each set, and one more)
-have a shingle in common.  Several orders are used: in each the shingles known to be frequent
-come last, by frequency, and the others in an order of its own.
+have a shingle in common.  Several orders are used.
 
 1. Sets are hashed; documents with equal sets form a class, of which one goes on.
-2. Classes that share a prefix shingle under the first order are joined into families.  Only a
-   link to the first class of each shingle is made, never all pairs.
-3. Inside a family, pairs must also share prefix shingles under the other orders; the pairs
+2. The first order is by hash, so a prefix is a random sample of its set, and a linked class
+   has most of it, too.  The shingles of each prefix are therefore put in a second order, from
+   rare to frequent, and as many of the frequent ones left out as a linked class can do
+   without (it would have none of the others with a chance below 1e-13).  What many documents
+   quote thus makes no candidates.
+3. Classes that still share a shingle are joined into families, by a link to the first class
+   of each shingle, never by all pairs.
+4. Inside a family, pairs must also share prefix shingles under other hash orders; the pairs
    that pass all filters are verified on their whole sets.  A large family is cut into blocks.
    One block is compared with all, which settles most classes: two that are linked through it
    need no comparison.  Those outside the largest group are then compared with the rest.
@@ -22,10 +26,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedledger.llm.batches import pieces, utf8
@@ -36,10 +41,10 @@ WIDTH = 5
 SIMILAR = 80
 #: Seeds of the shingle orders.
 ORDERS = (1, 2, 3)
-#: Most frequent shingles that all tasks know (16 bytes each); others count as rare.
-FREQUENT = 200_000
-#: Classes of a family compared in one go, and groups that a frequent shingle is split into.
-BLOCK, SALTS = 400, 16
+#: Shingles taken from each set under the first order, if it has so many.
+LEAST_PREFIX = 250
+#: Classes of a family compared in one go.
+BLOCK = 600
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
@@ -93,96 +98,80 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
     return sets
 
 
-def prefix(shingles: np.ndarray, seed: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def may_miss(size: int) -> int:
+    """How many of a set's shingles a linked set may lack, and one more."""
+    return size - -(-SIMILAR * size // 100) + 1
+
+
+def prefix(shingles: np.ndarray, seed: int, least: int = 0) -> np.ndarray:
     """The first shingles under the order of ``seed``: one more than may be missing from a
-    linked document's set."""
-    size = len(shingles) - -(-SIMILAR * len(shingles) // 100) + 1
+    linked document's set, and at least ``least``."""
+    size = max(may_miss(len(shingles)), least)
     if size >= len(shingles):
         return shingles
-    order = _mixed(shingles + np.uint64(seed)) >> np.uint64(16) | frequency(shingles, frequent).astype(np.uint64) << np.uint64(48)
-    return shingles[np.argpartition(order, size - 1)[:size]]
-
-
-def frequency(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Class of 0 to 65535 by frequency, 0 for shingles not known to be frequent."""
-    known, classes = frequent
-    if not len(known):
-        return np.zeros(len(shingles), np.int64)
-    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-    return np.where(known[at] == shingles, classes[at], 0)
+    return shingles[np.argpartition(_mixed(shingles + np.uint64(seed)), size - 1)[:size]]
+
+
+@lru_cache(maxsize=None)
+def rare_ones(of: int, size: int) -> int:
+    """How many of the ``size`` first shingles of a set of ``of``, the rarest first, include one
+    of any linked class.  If even larger linked sets are taken whole, that is certain.  Else each
+    is shared with a chance of 0.8 or more, so by Chernoff's bound fewer than a share ``a`` are
+    with a chance below exp(-size * KL(a, 0.8))."""
+    share = SIMILAR / 100
+    if of <= LEAST_PREFIX * share:
+        return may_miss(of)
+    least = 1
+    for shared in range(1, int(size * share)):
+        a = shared / size
+        if size * (a * log(a / share) + (1 - a) * log((1 - a) / (1 - share))) < 32:
+            break
+        least = shared
+    return size - least + 1
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, n_shingles, repeated, times): the set's digest and size; the first row
-    of each piece also has the shingles found three times or more in that piece."""
+    """(doc_id, digest, n_shingles): digest and size of each document's set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"))
-                digests = [blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                values, times = np.unique(np.concatenate(list(dict(zip(digests, sets)).values())), return_counts=True)
-                often = times >= 3
-                blank = [None] * (len(sets) - 1)
                 yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array(digests, pa.binary()), pa.array(list(map(len, sets)), pa.int64()),
-                    pa.array([values[often].view(np.int64), *blank], pa.list_(pa.int64())),
-                    pa.array([times[often], *blank], pa.list_(pa.int64()))], ["doc_id", "digest", "n_shingles", "repeated", "times"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, digest binary, n_shingles long, repeated array<long>, times array<long>")
+                    piece.column("doc_id"), pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array(list(map(len, sets)), pa.int64())], ["doc_id", "digest", "n_shingles"])
 
-
-def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and their frequency classes."""
-    found = (sets.where("repeated IS NOT NULL").select(F.explode(F.arrays_zip("repeated", "times")).alias("s"))
-             .groupBy("s.repeated").agg(F.sum("s.times").alias("times")).orderBy(F.desc("times"), "repeated").limit(FREQUENT).toArrow())
-    values = found.column("repeated").to_numpy().view(np.uint64)
-    order = np.argsort(values)
-    return values[order], np.minimum(found.column("times").to_numpy()[order], 65535)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, digest binary, n_shingles long")
 
 
 def node(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "big", signed=True)
 
 
-def shared_prefixes(docs: DataFrame, frequent) -> DataFrame:
-    """(a, b): classes that share a prefix shingle under the first order, as links to the
-    first class of each shingle.  Frequent shingles are dealt out in groups, whose first
-    classes are linked afterwards."""
+def shared_prefixes(docs: DataFrame) -> DataFrame:
+    """(a, b): classes that share one of their rare prefix shingles, as links to the first
+    class of each shingle."""
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = {node(blake2b(s.tobytes(), digest_size=16).digest()): s for s in shingle_sets(piece.column("text")) if len(s)}
                 if not sets:
                     continue
-                chosen = [prefix(s, ORDERS[0], frequent.value) for s in sets.values()]
-                nodes, shingles = np.repeat(np.array(list(sets), np.int64), list(map(len, chosen))), np.concatenate(chosen)
-                salt = np.where(frequency(shingles, frequent.value) > 0, 1 + nodes % SALTS, 0).astype(np.int8)
-                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(salt), pa.array(nodes)], ["shingle", "salt", "node"])
+                chosen = [prefix(s, ORDERS[0], LEAST_PREFIX) for s in sets.values()]
+                sizes = np.array(list(map(len, chosen)), np.int32)
+                rare = np.array([rare_ones(len(s), len(c)) for s, c in zip(sets.values(), chosen)], np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.repeat(np.array(list(sets), np.int64), sizes)),
+                    pa.array(np.repeat(sizes, sizes)), pa.array(np.repeat(rare, sizes))],
+                    ["shingle", "node", "size", "rare"])
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, head = None, 0
-        for batch in batches:
-            shingle, salt, nodes = (batch.column(k).to_numpy() for k in range(3))
-            if not len(nodes):
-                continue
-            new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (salt[1:] != salt[:-1])])
-            heads = nodes[np.maximum.accumulate(np.where(new, np.arange(len(nodes)), 0))]
-            if last == (shingle[0], salt[0]):
-                heads[:int(np.argmax(new[1:])) + 1 if new[1:].any() else len(new)] = head
-                new[0] = False
-            last, head = (shingle[-1], salt[-1]), heads[-1]
-            plain, first = np.unique(np.stack([nodes, heads], axis=1)[nodes != heads], axis=0), new & (salt > 0)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([*[None] * len(plain), *shingle[first].tolist()], pa.int64()),
-                pa.array(np.concatenate([plain[:, 0], nodes[first]])), pa.array(np.concatenate([plain[:, 1], nodes[first]]))], ["shingle", "a", "b"])
-
-    found = (docs.select("text").mapInArrow(postings, "shingle long, salt byte, node long")
-             .repartition("shingle", "salt").sortWithinPartitions("shingle", "salt", "node")
-             .mapInArrow(links, "shingle long, a long, b long").distinct().checkpoint())
-    heads = found.where("shingle IS NOT NULL")
-    low = heads.groupBy("shingle").agg(F.min("a").alias("b"))
-    return found.where("shingle IS NULL").select("a", "b").unionAll(heads.select("shingle", "a").join(low, "shingle").select("a", "b"))
+    found = (docs.select("text").mapInArrow(postings, "shingle long, node long, size int, rare int")
+             .withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1"))
+    of_node = Window.partitionBy("node")
+    # shingles found once are the rarest of all and are counted without being there
+    place = F.row_number().over(of_node.orderBy("times", "shingle")) + F.col("size") - F.count("*").over(of_node)
+    rare = found.distinct().withColumn("place", place).where("place <= rare").select("shingle", "node").checkpoint()
+    first = rare.groupBy("shingle").agg(F.min("node").alias("b"))
+    return rare.join(first, "shingle").select(F.col("node").alias("a"), "b")
 
 
 def common(sets: list[np.ndarray]) -> np.ndarray:
@@ -202,11 +191,11 @@ def common(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def linked(sets: list[np.ndarray], frequent) -> np.ndarray:
+def linked(sets: list[np.ndarray]) -> np.ndarray:
     """Which pairs are similar enough; pairs that fail an order's filter are not verified."""
     candidates = np.ones((len(sets), len(sets)), bool)
     for seed in ORDERS[1:]:
-        candidates &= common([prefix(s, seed, frequent) for s in sets]) > 0
+        candidates &= common([prefix(s, seed) for s in sets]) > 0
     np.fill_diagonal(candidates, False)
     some = np.flatnonzero(candidates.any(axis=1))
     out = np.zeros_like(candidates)
@@ -227,7 +216,7 @@ def _lowest(links: np.ndarray) -> np.ndarray:
         low = new
 
 
-def verified(members: DataFrame, frequent, n_rows: int) -> DataFrame:
+def verified(members: DataFrame, n_rows: int) -> DataFrame:
     """(a, b): links between documents of the same ``part``; where a part has rows marked
     ``asks``, only pairs with such a row are compared."""
     def compare(table: pa.Table) -> pa.Table:
@@ -239,7 +228,7 @@ def verified(members: DataFrame, frequent, n_rows: int) -> DataFrame:
             if b - a < 2:
                 continue
             texts = table.column("text").slice(a, b - a).combine_chunks()
-            links = linked(shingle_sets(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts), frequent.value)
+            links = linked(shingle_sets(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts))
             links &= asks[a:b, None] | asks[a:b]
             low = _lowest(links)
             found.append(np.stack([ids[a:b], ids[a:b][low]], axis=1)[low != np.arange(b - a)])
@@ -259,8 +248,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     spark = docs.sparkSession
     described(docs).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    frequent = spark.sparkContext.broadcast(frequent_shingles(sets))
-    families = components(shared_prefixes(docs, frequent)).withColumnRenamed("component", "family")
+    families = components(shared_prefixes(docs)).withColumnRenamed("component", "family")
     first_bytes = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
     classes = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     chosen = classes.select("doc_id", first_bytes.alias("node")).join(families, "node").drop("node").checkpoint()
@@ -274,7 +262,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block")
     asking = members.where("block = 0").select("doc_id", "text", "family", everywhere, F.lit(True).alias("asks"))
     others = members.where("block > 0").select("doc_id", "text", "family", "block", F.lit(False).alias("asks"))
-    links = verified(_parts(asking.unionAll(others), "block"), frequent, n_members).checkpoint()
+    links = verified(_parts(asking.unionAll(others), "block"), n_members).checkpoint()
 
     # what that leaves open in large families
     large = members.where("n_blocks > 1")
@@ -291,9 +279,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
         asking = (rest.join(left.select("doc_id"), "doc_id", "left_semi").withColumn("asker", F.pmod(F.xxhash64(F.lit(1), "doc_id"), "n_askers"))
                   .select("doc_id", "text", "family", "asker", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_blocks") - 1)).alias("block"), F.lit(True).alias("asks")))
         answering = rest.select("doc_id", "text", "family", asked, "block", F.lit(False).alias("asks"))
-        parts = _parts(asking.unionAll(answering), "asker", "block").groupBy("part", "doc_id").agg(
-            F.first("text").alias("text"), F.max("asks").alias("asks"))
-        links = links.unionAll(verified(parts, frequent, n_members))
+        links = links.unionAll(verified(_parts(asking.unionAll(answering), "asker", "block"), n_members))
 
     found = classes.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id"))
