@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join, quality_model, quality_rules, toxicity
+from feedledger.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join, quality_model, quality_rules, repeated_text, toxicity
 from feedledger.llm.samples import fold
 from feedledger.sources import fs
 from feedledger.sources.tables import read_table
@@ -72,3 +72,8 @@ def judge_by_model(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
     found = quality_model.judged(docs, trusted_documents(spark, folder), fs.fresh_folder(spark, "quality-model"))
     return found.drop("text")
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 400-byte passages that occur elsewhere."""
+    return repeated_text.removal_digests(read_table(spark, folder, "documents"))
