@@ -18,10 +18,8 @@ from feedledger.sources.tables import read_table
 
 def keep_usual_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity is usual for trusted text of their language."""
-    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
-    rows = quality_model.judged(docs.select("doc_id", "lang", "text", others), corpus_jobs.trusted_documents(spark, sf_dir),
-                                fs.fresh_folder(spark, "keep-usual-text"))
-    return rows.where("kept").select(*(F.col(c) if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
+    found = quality_model.judged(docs, corpus_jobs.trusted_documents(spark, sf_dir), fs.fresh_folder(spark, "keep-usual-text"))
+    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

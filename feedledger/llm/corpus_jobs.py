@@ -69,9 +69,8 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document and whether it is usual for trusted text of its language."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
-    found = quality_model.judged(docs, trusted_documents(spark, folder), fs.fresh_folder(spark, "quality-model"))
-    return found.drop("text")
+    return quality_model.judged(read_table(spark, folder, "documents"), trusted_documents(spark, folder),
+                                fs.fresh_folder(spark, "quality-model"))
 
 
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedledger.llm.batches import pieces
 
@@ -87,7 +88,7 @@ def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` with the column perplexity (per character)."""
+    """``docs`` with the column perplexity (per character) instead of the text."""
     counts = count_trigrams(trusted).checkpoint()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // BLOCK_BYTES
@@ -101,16 +102,17 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 grams = np.unique(trigrams(texts)[0])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], ["_block", "gram"])
 
-    asked = dealt.select("_block", "text").mapInArrow(ask, "_block long, gram long").distinct().checkpoint()
+    # all columns, though two would do: the texts are then shuffled once for questions and scores
+    asked = dealt.mapInArrow(ask, "_block long, gram long").distinct()
     answers = asked.join(log_probabilities(counts, asked.select("gram").distinct()), "gram")
-    names = docs.columns
+    names = [c for c in docs.columns if c != "text"]
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         grams, logs = known.column("gram").to_numpy(), known.column("log_p").to_numpy()
         order = np.argsort(grams)
         grams, logs = grams[order], logs[order]
         out = []
-        for batch in rows.select(names).combine_chunks().to_batches():
+        for batch in rows.select(["text"]).combine_chunks().to_batches():
             for piece in pieces(batch, "text"):
                 asked_for, row = trigrams(piece.column("text"))
                 n = np.bincount(row, minlength=piece.num_rows)
@@ -119,14 +121,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 out.append(pa.array(value, mask=n == 0))
         return rows.select(names).append_column("perplexity", pa.chunked_array(out, pa.float64()))
 
-    schema = docs.schema.add("perplexity", "double")
+    schema = T.StructType([*(docs.schema[c] for c in names), T.StructField("perplexity", T.DoubleType())])
     return dealt.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, work: str) -> DataFrame:
-    """``docs`` (with doc_id, text and lang) with perplexity, threshold and kept."""
+    """(doc_id, lang, perplexity, threshold, kept) of every document."""
+    docs = docs.select("doc_id", "lang", "text")
     trusted = docs.select("doc_id", "text").join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    names = docs.columns
     perplexities(docs, trusted).write.parquet(f"{work}/perplexities")
     scored = docs.sparkSession.read.parquet(f"{work}/perplexities")
     language = F.coalesce("lang", F.lit("und"))
@@ -137,4 +139,4 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, work: str) -> DataFrame:
     threshold = F.coalesce("own", F.lit(overall).cast("double"))
     return (scored.withColumn("_lang", language).join(by_language, "_lang", "left").withColumn("threshold", threshold)
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("threshold").isNull()))
-            .select(*names, "perplexity", "threshold", "kept"))
+            .select("doc_id", "lang", "perplexity", "threshold", "kept"))
