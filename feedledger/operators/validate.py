@@ -32,7 +32,9 @@ TYPED_COLUMNS = [
 
 # Integer shapes a JSON id may take in a variant.
 INTEGER_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# Type names of a JSON null.
+NULL_VARIANT_TYPES = ("NULL", "VOID")
 
 
 class InvalidInputError(ValueError):
@@ -126,7 +128,7 @@ def record_id(rec: Column) -> tuple[Column, Column]:
         (kind.rlike(INTEGER_VARIANT_TYPES) & as_int.isNotNull())
         | ((kind == "STRING") & text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
     )
-    missing = raw.isNull() | (kind == "NULL")
+    missing = raw.isNull() | kind.isin(*NULL_VARIANT_TYPES)
     reason = F.when(missing, F.lit("missing id")).when(~ok, F.lit("invalid id"))
     return F.when(ok, F.coalesce(as_int, text.try_cast("bigint"))), reason
 

@@ -12,14 +12,14 @@ from pyspark.sql import types as T
 
 from feedledger.functions.timeparse import ts_lit
 from feedledger.operators import history, marts
-from feedledger.operators.validate import dedupe_per_pull, type_records
+from feedledger.operators.validate import NULL_VARIANT_TYPES, dedupe_per_pull, type_records
 from feedledger.plans.common import (
     LOG_COLUMNS, LOG_SCHEMA, FeedTables, apply_to_store, log_store, stored_log,
 )
 from feedledger.plans.marts_jobs import Warehouse, publish_table
 from feedledger.sources.landed_files import file_records
-from feedledger.sources.log_store import LogStore
-from feedledger.sources.tables import Pull, pull_schedule
+from feedledger.sources.log_store import LogStore, StaleRunError
+from feedledger.sources.tables import Pull, pulls_with_files
 
 
 class EmptySnapshotError(RuntimeError):
@@ -41,16 +41,27 @@ def file_snapshots(t: FeedTables, pulls: list[Pull], extra: dict | None = None)
 
 
 def unloaded_pulls(t: FeedTables) -> list[Pull]:
-    return [p for p in pull_schedule(t.pulls, None, loaded=False, with_rows_only=False)
-            if p.pulled_at > t.loaded_pulls[-1].pulled_at]
-
-
-def catch_up(t: FeedTables, store: LogStore, pulls: list[Pull], extra: dict | None = None) -> DataFrame:
-    """Apply pulls that landed only as files, in order, on top of the stored log."""
+    """Pulls that landed files but were never loaded, in order.  One older than the last
+    loaded pull can no longer be applied and is an error, not skipped."""
+    pulls = pulls_with_files(t.pulls, t.files, loaded=False)
+    stale = [p.pull_id for p in pulls if p.pulled_at <= t.loaded_pulls[-1].pulled_at]
+    if stale:
+        raise StaleRunError(f"pulls {stale} were not loaded before a newer pull was")
+    return pulls
+
+
+def catch_up(t: FeedTables, store: LogStore, pulls: list[Pull], extra: dict | None = None,
+             force: bool = False) -> DataFrame:
+    """Apply pulls that landed only as files, in order, on top of the stored log.  A pull
+    without a record would close every posting and is refused unless forced."""
     if not pulls:
         return store.read()
     snaps, listed = file_snapshots(t, pulls, extra)
     snaps = t.materialize(f"file_snapshots_{uuid.uuid4().hex[:6]}", snaps)
+    listing = {r[0] for r in snaps.select("meta_insert_date").distinct().collect()}
+    empty = [p.pull_id for p in pulls if p.pulled_at not in listing]
+    if empty and not force:
+        raise EmptySnapshotError(f"pulls {empty} have no records; pass force=True to apply them")
     return apply_to_store(t, store, pulls, snapshots=snaps, listed=listed)
 
 
@@ -98,7 +109,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, force: bool = False)
     newest = later[-1] if later else None
     if newest is None:
         raise ValueError("no pull newer than the loaded ones")
-    catch_up(t, store, later[:-1])
+    catch_up(t, store, later[:-1], force=force)
     snaps, listed = file_snapshots(t, [newest])
     snapshot = snaps.select(*[c for c in LOG_COLUMNS if c not in ("meta_insert_date", "meta_is_deleted")])
     tables = refresh(t, store, newest, snapshot, listed, force=force)
@@ -109,7 +120,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, force: bool = False)
 def source_ref_text(record) -> F.Column:
     """The record's source_ref value as JSON text (NULL when absent or JSON null)."""
     v = F.try_variant_get(record, "$.source_ref", "variant")
-    return F.when(v.isNotNull() & (F.schema_of_variant(v) != "NULL"), F.to_json(v))
+    return F.when(v.isNotNull() & ~F.schema_of_variant(v).isin(*NULL_VARIANT_TYPES), F.to_json(v))
 
 
 def log_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def land_pull_files(spark: SparkSession, tables_dir: str, pull_ids: list[int] |
     for p in pulls:
         n = land_snapshot(recs.where(F.col("pull_id") == p.pull_id), root, p.snapshot_date)
         counts.append((p.snapshot_date, n))
-    return spark.createDataFrame(counts, "snapshot_date date, records bigint").where("records > 0")
+    return spark.createDataFrame(counts, "snapshot_date date, records bigint")
 
 
 def _last_pull(t: FeedTables) -> Pull:

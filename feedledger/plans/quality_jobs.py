@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.digests import digest_of_null
 from feedledger.operators.quality import check_unique
+from feedledger.operators.validate import NULL_VARIANT_TYPES
 from feedledger.plans.common import FeedTables
 from feedledger.plans.marts_jobs import Warehouse
 
@@ -36,7 +37,7 @@ def check_not_null_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("pull_id").cast("string").alias("source"), "n"))
     raw_id = F.try_variant_get(F.try_parse_json("raw_data"), "$.id", "variant")
-    missing = raw_id.isNull() | (F.schema_of_variant(raw_id) == "NULL")
+    missing = raw_id.isNull() | F.schema_of_variant(raw_id).isin(*NULL_VARIANT_TYPES)
     staged = (t.staging.where(missing).agg(F.count(F.lit(1)).alias("n"))
               .select(F.lit("staging_raw").alias("source"), "n").where(F.col("n") > 0))
     return landed.unionByName(staged)

@@ -33,12 +33,12 @@ def write_json_arrays(lines: DataFrame, path: str, n_records: int) -> None:
     buckets = max(1, math.ceil(n_records / ARRAY_FILE_RECORDS))
     grouped = (lines.withColumn("_b", F.pmod(F.xxhash64("line", F.monotonically_increasing_id()), F.lit(buckets)))
                .groupBy("_b").agg(F.concat(F.lit("["), F.array_join(F.collect_list("line"), ","), F.lit("]")).alias("value")))
-    grouped.select("value").write.mode("overwrite").text(path)
+    grouped.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_back_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Records of JSON-array files written by ``write_json_arrays`` (one variant each)."""
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     return text.select(F.explode(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")).alias("record"))
 
 
@@ -48,11 +48,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     out = df.select(*[F.to_json(c).alias(c) if isinstance(df.schema[c].dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(c)
                       for c in df.columns])
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+    # an empty field is NULL and a quoted empty one is empty text, unless the two look alike
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("nullValue", "\0")
             .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
 
 
