@@ -63,26 +63,28 @@ def _kept(lines: Column, dropped: Column) -> Column:
     return F.get(bound, 0)
 
 
-def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def drop_lines(docs: DataFrame, bitmaps: DataFrame, count: str | None = None) -> DataFrame:
     """``docs`` with the lines in ``bitmaps`` taken out of ``text``; other columns, and
-    texts without such lines, stay as they are."""
+    texts without such lines, stay as they are.  With ``count``, a column of that name tells
+    how many lines were taken out."""
     found = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(_kept(_lines(F.col("text")), F.col("_dropped")), "\n"))
-    return joined.withColumn("text", text)
+    dropped = found["_dropped"]
+    text = F.when(dropped.isNull(), docs["text"]).otherwise(F.array_join(_kept(_lines(docs["text"]), dropped), "\n"))
+    n_dropped = F.aggregate(dropped, F.lit(0).cast("long"), lambda n, d: n + F.bit_count(d["bits"]))
+    # columns are named by their table: ``docs`` may have some with the same names
+    return (docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")
+            .select(*(text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns),
+                    *([F.coalesce(n_dropped, F.lit(0).cast("long")).alias(count)] if count else [])))
 
 
 def without_shared_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> DataFrame:
     """``docs`` without the lines whose key stands in ``min_docs`` documents or more."""
-    return drop_lines(docs, dropped_lines(docs, min_docs, min_length)).select(*docs.columns)
+    return drop_lines(docs, dropped_lines(docs, min_docs, min_length))
 
 
 def line_digests(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> DataFrame:
     """Per document: its number of lines, how many are dropped, SHA-256 of what stays."""
     docs = docs.select("doc_id", "text")
     lines = docs.withColumn("n_lines", F.size(_lines(F.col("text"))).cast("long"))
-    n_dropped = F.aggregate("_dropped", F.lit(0).cast("long"), lambda n, d: n + F.bit_count(d["bits"]))
-    return drop_lines(lines, dropped_lines(docs, min_docs, min_length)).select(
-        "doc_id", "n_lines", F.coalesce(n_dropped, F.lit(0).cast("long")).alias("n_dropped"),
-        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+    return drop_lines(lines, dropped_lines(docs, min_docs, min_length), "n_dropped").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
