@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -92,9 +93,10 @@ class FeedTables:
 
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
         """Write once to the job's work folder and read back: cuts lineage, survives the
-        loss of executors and lets later readers prune columns."""
+        loss of executors and lets later readers prune columns.  Each attempt has a folder of
+        its own, so a new process can go on in the work folder of a stopped one."""
         if name not in self._materialized:
-            path = f"{self.work_dir}/{name}"
+            path = f"{self.work_dir}/{name}-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(path)
             self._materialized[name] = self.spark.read.schema(df.schema).parquet(path)
         return self._materialized[name]
@@ -103,42 +105,22 @@ class FeedTables:
         """pull_id -> run time; one row per pull of the schedule, small by construction."""
         return F.broadcast(self.pulls.select("pull_id", F.col("pulled_at").alias("meta_insert_date")))
 
-    def _deduped(self, landed: DataFrame) -> DataFrame:
-        return dedupe_per_pull(type_landed_postings(landed).valid).join(self._runs(), "pull_id")
-
-    def _listed(self, landed: DataFrame) -> DataFrame:
-        return (type_landed_postings(landed).rejects.where(F.col("id").isNotNull())
-                .select("pull_id", F.col("id").alias("job_id")).distinct().join(self._runs(), "pull_id")
-                .select("meta_insert_date", "job_id"))
-
-    @cached_property
-    def deduped(self) -> DataFrame:
-        """One typed row per (pull, posting) for every landed pull, with the pull's run time
-        as meta_insert_date; written once per job."""
-        return self.materialize("snapshots", self._deduped(self.landed))
-
-    @cached_property
-    def listed_rejects(self) -> DataFrame:
-        """(meta_insert_date, job_id) of ids listed only in rows that failed validation."""
-        return self._listed(self.landed)
-
-    def _few(self, pulls: list[Pull]) -> bool:
-        """A small share of the pulls: read only their rows (the pull filter reaches the scan)."""
-        return len(pulls) * 4 <= len(self.loaded_pulls)
+    def _rows_of(self, pulls: list[Pull]) -> DataFrame:
+        """Landed rows of some pulls; the filter reaches the scan."""
+        return self.landed.where(F.col("pull_id").isin([p.pull_id for p in pulls]))
 
     def snapshots_of(self, pulls: list[Pull]) -> DataFrame:
-        ids = [p.pull_id for p in pulls]
-        if self._few(pulls):
-            key = "snapshots-" + hashlib.sha1(",".join(str(i) for i in sorted(ids)).encode()).hexdigest()[:16]
-            return self.materialize(key, self._deduped(self.landed.where(F.col("pull_id").isin(ids))))
-        return self.deduped.where(F.col("pull_id").isin(ids))
+        """One typed row per (pull, posting) of the pulls, with the pull's run time as
+        meta_insert_date; written once per job and set of pulls."""
+        ids = ",".join(str(i) for i in sorted(p.pull_id for p in pulls))
+        rows = dedupe_per_pull(type_landed_postings(self._rows_of(pulls)).valid).join(self._runs(), "pull_id")
+        return self.materialize("snapshots-" + hashlib.sha1(ids.encode()).hexdigest()[:16], rows)
 
     def listed_of(self, pulls: list[Pull]) -> DataFrame:
-        ids = [p.pull_id for p in pulls]
-        if self._few(pulls):
-            return self._listed(self.landed.where(F.col("pull_id").isin(ids)))
-        runs = [p.pulled_at for p in pulls]
-        return self.listed_rejects.where(F.col("meta_insert_date").isin(ts_lits(runs)))
+        """(meta_insert_date, job_id) of ids listed only in rows that failed validation."""
+        return (type_landed_postings(self._rows_of(pulls)).rejects.where(F.col("id").isNotNull())
+                .select("pull_id", F.col("id").alias("job_id")).distinct().join(self._runs(), "pull_id")
+                .select("meta_insert_date", "job_id"))
 
     def snapshot_rows(self, pull: Pull) -> DataFrame:
         """The pull's de-duplicated typed rows (payload columns and digests)."""
@@ -158,32 +140,38 @@ def log_store(t: FeedTables, name: str = "dwh/jobs_base", schema: T.StructType =
     return LogStore(t.spark, f"{t.work_dir}/{name}", schema, cluster_by=t.spec.event_time)
 
 
-def apply_to_store(t: FeedTables, store: LogStore, pulls: list[Pull],
-                   snapshots: DataFrame | None = None, listed: DataFrame | None = None) -> DataFrame:
+def apply_to_store(t: FeedTables, store: LogStore, pulls: list[Pull], snapshots: DataFrame | None = None,
+                   listed: DataFrame | None = None, runs_per_commit: int | None = None) -> DataFrame:
     """Apply the pulls the store has not completed, in order; returns the stored log.
 
     A missing log is empty; completed runs are skipped, so a retry appends nothing; a
-    pull older than the newest completed run is refused."""
+    pull older than the newest completed run is refused.  With ``runs_per_commit``, that many
+    runs are marked complete at a time, and a stop loses no more than those."""
     todo = store.pending([p.pulled_at for p in pulls])
     if todo:
         chosen = [p for p in pulls if p.pulled_at in set(todo)]
         snaps = snapshots if snapshots is not None else t.snapshots_of(chosen)
-        snaps = snaps.where(F.col("meta_insert_date").isin(ts_lits(todo)))
         lst = listed if listed is not None else t.listed_of(chosen)
-        lst = lst.where(F.col("meta_insert_date").isin(ts_lits(todo)))
+    step = runs_per_commit or max(len(todo), 1)
+    for runs in (todo[i:i + step] for i in range(0, len(todo), step)):
+        of_runs = F.col("meta_insert_date").isin(ts_lits(runs))
         prior_runs = store.completed_runs()
         prior = store.read() if prior_runs else None
-        delta = replay_delta(snaps, todo, prior=prior, prior_runs=prior_runs,
-                             listed_keys=lst, spec=t.spec)
-        store.append(delta.select(*[f.name for f in store.schema.fields]), todo)
+        delta = replay_delta(snaps.where(of_runs), runs, prior=prior, prior_runs=prior_runs,
+                             listed_keys=lst.where(of_runs), spec=t.spec)
+        store.append(delta.select(*[f.name for f in store.schema.fields]), runs)
     return store.read()
 
 
+#: Runs that a replay of the whole history marks complete at a time.
+RUNS_PER_COMMIT = 20
+
+
 def stored_log(t: FeedTables) -> DataFrame:
     """The change log of every loaded pull, written one folder per run and read back."""
     key = "stored_log"
     if key not in t._materialized:
-        t._materialized[key] = apply_to_store(t, log_store(t), t.loaded_pulls)
+        t._materialized[key] = apply_to_store(t, log_store(t), t.loaded_pulls, runs_per_commit=RUNS_PER_COMMIT)
     return t._materialized[key]
 
 

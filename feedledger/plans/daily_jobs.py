@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from feedledger.operators.validate import NULL_VARIANT_TYPES, dedupe_per_pull, t
 from feedledger.plans.common import (
     LOG_COLUMNS, LOG_SCHEMA, FeedTables, apply_to_store, log_store, stored_log,
 )
+from feedledger.plans.ingest_jobs import load_raw_staging
 from feedledger.plans.marts_jobs import Warehouse, publish_table
 from feedledger.sources.landed_files import file_records
 from feedledger.sources.log_store import LogStore, StaleRunError
@@ -117,6 +119,35 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, force: bool = False)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def run_daily(spark: SparkSession, tables_dir: str, warehouse: str, pull: Pull) -> dict[str, DataFrame]:
+    """One morning's job on the stored ``warehouse``, of which it knows only the folder: the
+    pull's records replace the staging table, its delta is appended to the log, views and
+    marts are refreshed.  An empty pull is refused before anything changes."""
+    t = FeedTables(spark, tables_dir, work=warehouse)
+    snaps, listed = file_snapshots(t, [pull])
+    snapshot = t.materialize("daily_snapshot", snaps.select(*[c for c in LOG_COLUMNS if c not in ("meta_insert_date", "meta_is_deleted")]))
+    if snapshot.isEmpty():
+        raise EmptySnapshotError(f"pull {pull.pull_id} has no valid record")
+    staged = load_raw_staging(spark, tables_dir, pull.pull_id, warehouse=warehouse)
+    return {"jobs_raw": staged, **refresh(t, log_store(t), pull, snapshot, listed)}
+
+
+def daily_warehouse_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job for every unloaded pull in turn, each on the tables that the one before
+    left; returns the row counts of all tables after each run."""
+    t = FeedTables(spark, tables_dir)
+    stored_log(t)
+    counts = []
+    for pull in unloaded_pulls(t):
+        try:
+            tables = run_daily(spark, tables_dir, t.work_dir, pull)
+        except EmptySnapshotError as refused:
+            warnings.warn(str(refused))
+            continue
+        counts += [(pull.pull_id, name, df.count()) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "pull_id bigint, table_name string, row_count bigint")
+
+
 def source_ref_text(record) -> F.Column:
     """The record's source_ref value as JSON text (NULL when absent or JSON null)."""
     v = F.try_variant_get(record, "$.source_ref", "variant")

@@ -284,23 +284,22 @@ SURVIVAL_DAYS = (7, 14, 30)
 
 def posting_survival(spark: SparkSession, tables_dir: str, days: tuple[int, ...] = SURVIVAL_DAYS) -> DataFrame:
     """Per category: of the postings observable for d days after they were first seen, how
-    many were still open (not yet tombstoned) d days later.  A posting's lifetime ends at
-    its first tombstone; postings never deleted are censored at the last run."""
+    many were open d days later, by the version valid at that instant (a posting that one
+    short pull missed is open again with the next)."""
     wh = _wh(spark, tables_dir)
-    run_ts = wh.run_ts
-    v = wh.versions
-    life = v.groupBy("job_id").agg(
-        F.min("meta_insert_date").alias("first_seen"),
-        F.min(F.when(F.col("meta_is_deleted") == 1, F.col("meta_insert_date"))).alias("closed_at"),
-        F.min_by("category", "meta_insert_date").alias("category"))
-    horizons = F.array(*[F.lit(d) for d in days])
-    per = life.select("job_id", "category", "first_seen", "closed_at", F.explode(horizons).alias("days"))
+    return survival(wh.versions, wh.run_ts, days)
+
+
+def survival(versions: DataFrame, run_ts: dt.datetime, days: tuple[int, ...] = SURVIVAL_DAYS) -> DataFrame:
+    by_time = Window.partitionBy("job_id").orderBy("meta_insert_date")
+    first = F.first("meta_insert_date").over(by_time)
+    found = versions.select("meta_insert_date", "meta_valid_until", "meta_is_deleted", first.alias("first_seen"),
+                            F.first("category").over(by_time).alias("category"))
     at = F.col("first_seen") + F.make_dt_interval(F.col("days"))
-    observable = per.where(at <= ts_lit(run_ts))
-    open_then = F.col("closed_at").isNull() | (F.col("closed_at") > at)
-    return observable.groupBy("category", "days").agg(
-        F.count(F.lit(1)).alias("at_risk"), F.sum(open_then.cast("bigint")).alias("still_open")
-    ).withColumn("share_open", F.col("still_open") / F.col("at_risk"))
+    valid = (F.col("meta_insert_date") <= at) & (F.col("meta_valid_until").isNull() | (F.col("meta_valid_until") > at))
+    return (found.withColumn("days", F.explode(F.array(*map(F.lit, days)))).where(valid & (at <= ts_lit(run_ts)))
+            .groupBy("category", "days").agg(F.count(F.lit(1)).alias("at_risk"), F.sum(1 - F.col("meta_is_deleted")).alias("still_open"))
+            .withColumn("share_open", F.col("still_open") / F.col("at_risk")))
 
 
 # Late arrivals in DuckDB SQL over the de-duplicated rows of loaded pulls (an independent test).

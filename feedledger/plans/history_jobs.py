@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedledger.operators import history
 from feedledger.plans.common import (
-    LOG_COLUMNS, FeedTables, apply_to_store, replayed_log, stored_log,
+    LOG_COLUMNS, RUNS_PER_COMMIT, FeedTables, apply_to_store, replayed_log, stored_log,
 )
 from feedledger.sources.log_store import LogStore
 from feedledger.sources.tables import Pull
@@ -85,4 +85,4 @@ def delta_counts_by_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_replay(t: FeedTables, store: LogStore) -> DataFrame:
     """Finish a replay that stopped part-way: completed runs are kept, rows of a run that
     never completed are ignored, and the remaining loaded pulls are applied in order."""
-    return apply_to_store(t, store, t.loaded_pulls).select(*LOG_COLUMNS)
+    return apply_to_store(t, store, t.loaded_pulls, runs_per_commit=RUNS_PER_COMMIT).select(*LOG_COLUMNS)

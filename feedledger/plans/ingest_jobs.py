@@ -14,7 +14,7 @@ from feedledger.operators.validate import (
     TYPED_COLUMNS, Validated, dedupe_per_pull, type_records, variant_is_object,
 )
 from feedledger.plans.common import FeedTables
-from feedledger.sources import writers
+from feedledger.sources import published, writers
 from feedledger.sources.landed_files import file_records
 from feedledger.sources.tables import Pull, pulls_with_files
 
@@ -164,35 +164,32 @@ def staged_records(files: DataFrame, pull: Pull, strict: bool = False) -> DataFr
 
 
 def load_raw_staging(spark: SparkSession, tables_dir: str, pull_id: int | None = None,
-                     strict: bool = False) -> DataFrame:
-    """Replace the raw staging table with one pull's records (default the last pull); the
-    table is created if missing and a rerun gives the same table."""
-    t = FeedTables(spark, tables_dir)
+                     strict: bool = False, warehouse: str | None = None) -> DataFrame:
+    """Replace the raw staging table (sta/jobs_raw) with one pull's records (default the last
+    pull).  It is created if missing, and a rerun gives the same table.  ``warehouse`` is the
+    folder of an existing warehouse; without it the job starts a new one."""
+    t = FeedTables(spark, tables_dir, work=warehouse)
     pull = _pull_by_id(t, pull_id)
-    path = f"{t.work_dir}/sta/jobs_raw"
-    writers.ensure_table(spark, path, writers.RAW_STAGING_SCHEMA)
     rows = staged_records(t.files, pull, strict).select(
         F.monotonically_increasing_id().alias("raw_id"), "ingested_at", "source_date", "raw_data")
-    rows.write.mode("overwrite").parquet(path)
     if not strict:
-        unparseable_records(t.files.where(F.col("pull_id") == pull.pull_id)).write.mode(
-            "overwrite").parquet(f"{t.work_dir}/sta/jobs_raw_rejects")
-    return writers.read_parquet(spark, path, writers.RAW_STAGING_SCHEMA)
+        published.publish(unparseable_records(t.files.where(F.col("pull_id") == pull.pull_id)), f"{t.work_dir}/sta/jobs_raw_rejects")
+    return published.publish(rows, f"{t.work_dir}/sta/jobs_raw")
 
 
-def append_raw_by_source_date(spark: SparkSession, tables_dir: str, pull_id: int | None = None) -> DataFrame:
+def append_raw_by_source_date(spark: SparkSession, tables_dir: str, pull_id: int | None = None,
+                              warehouse: str | None = None) -> DataFrame:
     """Append one pull's records to the legacy staging table tagged with the source date.
-    New ids start above the table's largest id; a rerun appends the records again."""
-    t = FeedTables(spark, tables_dir)
-    pull = _pull_by_id(t, pull_id)
-    path = f"{t.work_dir}/sta/jobs_raw_legacy"
-    t.staging.select(*writers.RAW_STAGING_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(path)
-    table = writers.read_parquet(spark, path, writers.RAW_STAGING_SCHEMA)
-    top = table.agg(F.max("raw_id")).collect()[0][0] or 0
-    rows = staged_records(t.files, pull).select(
-        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("raw_id"), "ingested_at", "source_date", "raw_data")
-    rows.write.mode("append").parquet(path)
-    return writers.read_parquet(spark, path, writers.RAW_STAGING_SCHEMA)
+    New ids start above the table's largest id; a rerun on the same ``warehouse`` appends the
+    records again.  A new warehouse starts with the rows of the legacy table."""
+    t = FeedTables(spark, tables_dir, work=warehouse)
+    pull, base = _pull_by_id(t, pull_id), f"{t.work_dir}/sta/jobs_raw_legacy"
+    table = published.open_table(spark, base)
+    if table is None:
+        table = published.publish(t.staging.select(*writers.RAW_STAGING_SCHEMA.fieldNames()), base)
+    top = table.agg(F.max("raw_id")).first()[0] or 0
+    return published.extend(staged_records(t.files, pull).select(
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("raw_id"), "ingested_at", "source_date", "raw_data"), base)
 
 
 def staging_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

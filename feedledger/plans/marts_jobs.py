@@ -6,14 +6,13 @@ tables are written to the mart layer folder and registered under their names."""
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.operators import history, marts
 from feedledger.plans.common import LOG_COLUMNS, FeedTables, replayed_log
-from feedledger.sources import fs
+from feedledger.sources import published
 
 VERSION_COLUMNS = LOG_COLUMNS + [
     "meta_valid_from", "meta_valid_to", "meta_valid_until", "meta_is_current", "meta_version",
@@ -27,15 +26,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(t: FeedTables, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Rebuild a table in its layer folder and register it under its name.
-
-    The new version is written to a fresh folder and a small pointer file is then switched
-    to it, so readers see the old table or the new one, never a half-written one."""
-    base = f"{t.work_dir}/{layer}/{name}"
-    path = f"{base}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    fs.write_text(t.spark, f"{base}/_current", path)
-    out = t.spark.read.schema(df.schema).parquet(fs.read_text(t.spark, f"{base}/_current"))
+    """Rebuild a table in its layer folder and register it under its name; later sessions
+    open it there with ``sources.published.open_table``."""
+    out = published.publish(df, f"{t.work_dir}/{layer}/{name}")
     out.createOrReplaceTempView(name)
     return out
 

@@ -53,14 +53,15 @@ def closure_examples(versions: DataFrame, instants: list[dt.datetime], horizon_d
     """(posting state at an instant, label closed within the horizon) for past instants.
 
     Each live version generates the instants inside its own validity (no join against a
-    table of instants); the label is a semi-join to the posting's tombstones."""
+    table of instants); the label is a semi-join to the posting's last tombstone.  One that a
+    re-listing followed was no closure: a short pull had missed the posting."""
     first = F.min("meta_insert_date").over(Window.partitionBy("job_id"))
     v = versions.withColumn("first_seen", first)
     inst = F.array(*ts_lits(instants))
     live = v.where(F.col("meta_is_deleted") == 0).withColumn(
         "at", F.explode(F.filter(inst, lambda i: (F.col("meta_valid_from") <= i) & (
             F.col("meta_valid_until").isNull() | (i < F.col("meta_valid_until"))))))
-    tomb = v.where(F.col("meta_is_deleted") == 1).select("job_id", F.col("meta_insert_date").alias("closed_at"))
+    tomb = v.where((F.col("meta_is_deleted") == 1) & F.col("meta_valid_until").isNull()).select("job_id", F.col("meta_insert_date").alias("closed_at"))
     horizon = F.expr(f"INTERVAL {horizon_days} DAYS")
     closed = live.alias("l").join(
         tomb.alias("t"),

@@ -28,16 +28,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file so that readers see all of it or nothing (temp file, then rename)."""
+    """Write a new small file so that readers see all of it or nothing (temp file, then
+    rename).  A file that exists is not replaced."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
 
 

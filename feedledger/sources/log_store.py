@@ -56,6 +56,9 @@ class LogStore:
     def completed_runs(self) -> list[dt.datetime]:
         return [dt.datetime.fromisoformat(m["run_ts"]) for m in self._markers()]
 
+    def runs_with_rows(self) -> list[dt.datetime]:
+        return [dt.datetime.fromisoformat(m["run_ts"]) for m in self._markers() if m["path"]]
+
     def read(self) -> DataFrame:
         """All rows of completed runs, with the declared schema (never inferred)."""
         paths = [m["path"] for m in self._markers() if m["path"]]

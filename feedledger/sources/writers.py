@@ -1,5 +1,5 @@
-"""Sinks: NDJSON, bounded JSON-array files, CSV with header, dated landing folders and the
-raw staging table."""
+"""Sinks: NDJSON, bounded JSON-array files, CSV with header, dated landing folders, and the
+schema of the raw staging table."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedledger.sources import fs
-
 # Records per JSON-array file: bounds the size of each collected group.
 ARRAY_FILE_RECORDS = 500
 
@@ -56,13 +54,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # an empty field is NULL and a quoted empty one is empty text, unless the two look alike
     return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("nullValue", "\0")
             .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
-
-
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty table if the folder holds none."""
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)

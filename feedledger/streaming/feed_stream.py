@@ -10,14 +10,16 @@ checkpointed streaming aggregation turns into daily counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import warnings
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.functions.timeparse import ts_lit
+from feedledger.functions.timeparse import ts_lits
 from feedledger.operators.validate import dedupe_per_pull, type_landed_postings
 from feedledger.plans.common import LOG_COLUMNS, LOG_SCHEMA, FeedTables, apply_to_store
 from feedledger.sources import fs
-from feedledger.sources.log_store import LogStore
+from feedledger.sources.log_store import LogStore, run_id
 from feedledger.sources.tables import Pull
 from feedledger.streaming.sources import run_until_caught_up, table_stream
 
@@ -50,59 +52,74 @@ class FeedStream:
     def _mark_ready(self, batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("loaded")).select("pull_id", "snapshot_date", "pulled_at").write.mode(
             "overwrite").parquet(f"{self.root}/ready/batch={batch_id}")
-        self.apply_ready()
 
-    def apply_ready(self) -> None:
-        """Apply every ready pull with staged rows that the log has not completed."""
+    def ready_pulls(self) -> list[Pull]:
+        """Marked pulls that the log has not completed, in order."""
         if not fs.list_names(self.spark, f"{self.root}/ready"):
+            return []
+        rows = (self.spark.read.schema("pull_id bigint, snapshot_date date, pulled_at timestamp_ntz")
+                .parquet(f"{self.root}/ready").select("pull_id", "snapshot_date", "pulled_at").distinct().orderBy("pulled_at").collect())
+        done = set(self.store.completed_runs())
+        return [Pull(*r) for r in rows if r.pulled_at not in done]
+
+    def apply(self, pulls: list[Pull]) -> None:
+        """Apply those of the pulls that have staged rows.  One whose rows came after a newer
+        pull was applied is reported once and left out."""
+        done = self.store.completed_runs()
+        rows = self.staged().where(F.col("pull_id").isin([p.pull_id for p in pulls]))
+        listed = {r.pull_id for r in rows.select("pull_id").distinct().collect()}
+        with_rows = [p for p in pulls if p.pull_id in listed]
+        late = [p for p in with_rows if done and p.pulled_at < done[-1]]
+        self._report_late(late)
+        pulls = [p for p in with_rows if p not in late]
+        if pulls:
+            typed = type_landed_postings(rows)
+            runs = F.broadcast(self.spark.createDataFrame([(p.pull_id, p.pulled_at) for p in pulls],
+                                                          "pull_id bigint, meta_insert_date timestamp_ntz"))
+            snaps = dedupe_per_pull(typed.valid).join(runs, "pull_id")
+            rejected = (typed.rejects.where(F.col("id").isNotNull()).select("pull_id", F.col("id").alias("job_id"))
+                        .distinct().join(runs, "pull_id").select("meta_insert_date", "job_id"))
+            apply_to_store(self.t, self.store, pulls, snapshots=snaps, listed=rejected)
+
+    def _report_late(self, pulls: list[Pull]) -> None:
+        known = fs.list_names(self.spark, f"{self.root}/late_pulls")
+        for p in pulls:
+            if str(p.pull_id) not in known:
+                warnings.warn(f"the rows of pull {p.pull_id} came after a newer pull was applied; it is left out")
+                fs.write_text(self.spark, f"{self.root}/late_pulls/{p.pull_id}", str(p.pulled_at))
+
+    def write_changes(self) -> None:
+        """Change feed of every completed run that has none yet, also of runs applied before a
+        stop: new (first row of a key), updated or deleted; one folder per run."""
+        written = fs.list_names(self.spark, f"{self.root}/changes")
+        runs = [r for r in self.store.runs_with_rows() if f"run={run_id(r)}" not in written]
+        if not runs:
             return
-        ready = self.spark.read.schema("pull_id bigint, snapshot_date date, pulled_at timestamp_ntz").parquet(
-            f"{self.root}/ready")
-        staged = self.staged()
-        with_rows = ready.join(staged.select("pull_id").distinct(), "pull_id", "left_semi")
-        pulls = [Pull(r.pull_id, r.snapshot_date, r.pulled_at)
-                 for r in with_rows.distinct().orderBy("pulled_at").collect()]
-        todo = set(self.store.pending([p.pulled_at for p in pulls]))
-        pulls = [p for p in pulls if p.pulled_at in todo]
-        if not pulls:
-            return
-        ids = [p.pull_id for p in pulls]
-        rows = staged.where(F.col("pull_id").isin(ids))
-        typed = type_landed_postings(rows)
-        runs = F.broadcast(ready.select("pull_id", F.col("pulled_at").alias("meta_insert_date")).distinct())
-        snaps = dedupe_per_pull(typed.valid).join(runs, "pull_id")
-        listed = (typed.rejects.where(F.col("id").isNotNull()).select("pull_id", F.col("id").alias("job_id"))
-                  .distinct().join(runs, "pull_id").select("meta_insert_date", "job_id"))
-        first_run = pulls[0].pulled_at
-        apply_to_store(self.t, self.store, pulls, snapshots=snaps, listed=listed)
-        self._write_changes(first_run)
-
-    def _write_changes(self, first_run) -> None:
-        """Change feed of the rows just appended: new (first row of a key), updated or
-        deleted; one folder per run, so writing a run again replaces it."""
-        log = self.store.read()
-        appended = log.where(F.col("meta_insert_date") >= ts_lit(first_run))
-        earlier = log.where(F.col("meta_insert_date") < ts_lit(first_run)).select("job_id").distinct()
-        w = Window.partitionBy("job_id").orderBy("meta_insert_date")
-        ranked = appended.withColumn("_n", F.row_number().over(w)).join(
-            earlier.withColumn("_seen", F.lit(True)), "job_id", "left")
+        log = self.store.read().select("job_id", "meta_insert_date", "meta_is_deleted")
+        added = log.where(F.col("meta_insert_date").isin(ts_lits(runs)))
+        first = (log.join(added.select("job_id").distinct(), "job_id", "left_semi")
+                 .groupBy("job_id").agg(F.min("meta_insert_date").alias("first_seen")))
         kind = (F.when(F.col("meta_is_deleted") == 1, "deleted")
-                .when((F.col("_n") == 1) & F.col("_seen").isNull(), "new").otherwise("updated"))
-        out = ranked.select("job_id", "meta_insert_date", kind.alias("kind"))
-        out.withColumn("run", F.date_format("meta_insert_date", "yyyyMMddHHmmssSSSSSS")).write.mode(
-            "overwrite").partitionBy("run").option("partitionOverwriteMode", "dynamic").parquet(
-            f"{self.root}/changes")
+                .when(F.col("meta_insert_date") == F.col("first_seen"), "new").otherwise("updated"))
+        (added.join(first, "job_id").select("job_id", "meta_insert_date", kind.alias("kind"),
+                                            F.date_format("meta_insert_date", "yyyyMMddHHmmssSSSSSS").alias("run"))
+         .write.mode("overwrite").partitionBy("run").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/changes"))
 
     # -- running ------------------------------------------------------------
     def run(self, folder: str) -> DataFrame:
-        run_until_caught_up(
-            table_stream(self.spark, folder, "postings_landed").writeStream
-            .option("checkpointLocation", f"{self.root}/_checkpoints/landed")
-            .foreachBatch(self._stage_rows))
+        """Markers are read before rows: a marker follows its pull's last row, so every pull
+        marked by then is staged whole once the rows are read."""
         run_until_caught_up(
             table_stream(self.spark, folder, "feed_pulls").writeStream
             .option("checkpointLocation", f"{self.root}/_checkpoints/pulls")
             .foreachBatch(self._mark_ready))
+        pulls = self.ready_pulls()
+        run_until_caught_up(
+            table_stream(self.spark, folder, "postings_landed").writeStream
+            .option("checkpointLocation", f"{self.root}/_checkpoints/landed")
+            .foreachBatch(self._stage_rows))
+        self.apply(pulls)
+        self.write_changes()
         return self.store.read().select(*LOG_COLUMNS)
 
     def daily_counts(self) -> DataFrame:

@@ -12,6 +12,7 @@ from feedledger.functions.timeparse import ts_lit
 from feedledger.plans import (
     approx_jobs, daily_jobs, dashboards, history_jobs, ingest_jobs, quality_jobs, snapshot_jobs,
 )
+from feedledger.sources import published
 from feedledger.plans.common import LOG_COLUMNS, FeedTables, log_store, stored_log
 from feedledger.plans.marts_jobs import Warehouse
 from feedledger.sources import writers
@@ -191,7 +192,8 @@ def test_resume_equals_uninterrupted(spark, folder):
     rows = replayed_log(t, pulls[:6]).where(F.col("meta_insert_date") == ts_lit(pulls[5].pulled_at))
     rows.withColumn("run_id", F.date_format("meta_insert_date", "yyyyMMddHHmmssSSSSSS")).limit(3) \
         .write.partitionBy("run_id").parquet(f"{store.root}/attempts/stopped")
-    resumed = history_jobs.resume_replay(t, log_store(t))
+    restarted = FeedTables(spark, folder, work=t.work_dir)  # as a new process would
+    resumed = history_jobs.resume_replay(restarted, log_store(restarted))
     assert as_set(resumed) == as_set(history_jobs.replay_history(spark, folder))
 
 
@@ -235,14 +237,16 @@ def test_ndjson_lines_parse_to_the_records(spark, folder):
     assert {(a, b, json.dumps(json.loads(c))) for a, b, c in want} == got
 
 
-def test_staging_loads(spark, folder):
+def test_staging_loads_replace_and_append(spark, folder, scratch):
     t = FeedTables(spark, folder)
-    a = ingest_jobs.load_raw_staging(spark, folder)
-    b = ingest_jobs.load_raw_staging(spark, folder)
-    assert as_set(a, ["raw_data", "ingested_at", "source_date"]) == as_set(b, ["raw_data", "ingested_at", "source_date"])
-    assert a.where(F.col("source_date").isNull()).count() == 0
-    app = ingest_jobs.append_raw_by_source_date(spark, folder)
-    assert app.count() == t.staging.count() + a.count()
+    first, last = [p.pull_id for p in daily_jobs.unloaded_pulls(t)][::2]
+    ingest_jobs.load_raw_staging(spark, folder, first, warehouse=scratch)
+    a = ingest_jobs.load_raw_staging(spark, folder, last, warehouse=scratch)
+    stored = published.open_table(spark, f"{scratch}/sta/jobs_raw")
+    assert as_set(stored) == as_set(a) and a.select("source_date").distinct().count() == 1
+    for times in (1, 2):
+        app = ingest_jobs.append_raw_by_source_date(spark, folder, warehouse=scratch)
+        assert app.count() == t.staging.count() + times * a.count()
     assert app.select("raw_id").distinct().count() == app.count()
 
 
@@ -286,12 +290,11 @@ def test_salary_changes_and_survival_brute_force(spark, folder):
     for k, rows in hist.items():
         rows.sort(key=lambda r: r.meta_insert_date)
         first = rows[0].meta_insert_date
-        closed = min((r.meta_insert_date for r in rows if r.meta_is_deleted == 1), default=None)
         for d in dashboards.SURVIVAL_DAYS:
             at = first + dt.timedelta(days=d)
             if at <= run_ts:
                 s = surv[(rows[0].category, d)]
                 s[0] += 1
-                s[1] += int(closed is None or closed > at)
+                s[1] += int([r for r in rows if r.meta_insert_date <= at][-1].meta_is_deleted == 0)
     got_s = {(r.category, r.days): [r.at_risk, r.still_open] for r in dashboards.posting_survival(spark, folder).collect()}
     assert got_s == dict(surv)

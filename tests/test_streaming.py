@@ -2,6 +2,9 @@
 
 import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedledger.plans import dashboards, history_jobs, ingest_jobs
@@ -25,6 +28,30 @@ def test_stream_log_equals_batch_and_restart_applies_nothing(spark, data_root):
     assert counts == as_set(dashboards.changes_by_day(spark, folder))
 
 
+def test_half_landed_pull_waits_and_a_stop_loses_no_changes(spark, data_root, scratch, monkeypatch):
+    """Rows of one pull come in two files, its marker after both; the first run stops once the
+    log is written."""
+    folder = os.path.join(data_root, "sf0.001")
+    rows, marks = pq.read_table(f"{folder}/postings_landed.parquet"), pq.read_table(f"{folder}/feed_pulls.parquet")
+    t = FeedTables(spark, folder)
+    split = t.loaded_pulls[5].pull_id
+    half = pc.or_(pc.less(rows["pull_id"], split), pc.and_(pc.equal(rows["pull_id"], split), pc.less(rows["line_no"], 20)))
+    pq.write_table(rows.filter(half), f"{scratch}/postings_landed.parquet")
+    pq.write_table(marks.filter(pc.less(marks["pull_id"], split)), f"{scratch}/feed_pulls.parquet")
+
+    def stop(self):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(FeedStream, "write_changes", stop)
+        FeedStream(FeedTables(spark, scratch), f"{t.work_dir}/stream").run(scratch)
+    assert len(FeedStream(t, f"{t.work_dir}/stream").store.completed_runs()) == 5
+    pq.write_table(rows.filter(pc.invert(half)), f"{scratch}/postings_landed-2.parquet")
+    pq.write_table(marks.filter(pc.greater_equal(marks["pull_id"], split)), f"{scratch}/feed_pulls-2.parquet")
+    again = FeedStream(FeedTables(spark, scratch), f"{t.work_dir}/stream")
+    assert as_set(again.run(scratch)) == as_set(history_jobs.replay_history(spark, folder))
+    assert as_set(again.daily_counts()) == as_set(dashboards.changes_by_day(spark, folder))
+
+
 def test_file_stream_equals_batch_in_small_batches(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     got = ingest_files_stream(spark, folder, scratch, max_files=1)
