@@ -3,8 +3,10 @@
 Texts and items are brought to templates: numbers, units after a number and capitalised names
 inside a sentence become typed placeholders, the rest is lower-cased and loses its
 punctuation.  Windows of template words are hashed and joined.  Where a document holds enough
-of an item's windows, the words under the placeholders are compared: the document repeats the
-item, or asks it with new values, if each value of the item always became the same value.
+of an item's windows, it repeats the item if enough of them also have the item's own words.
+Else the words under the placeholders of these windows are compared: the document asks the item
+with new values if each value of the item always became the same value.  Parts of an item that
+the document leaves out or changes have no say, and words may be put in between.
 
 Null and empty texts hold nothing; an item shorter than a window is one window of its own
 length, and an item without words is ignored.
@@ -61,8 +63,10 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 
 def shared_templates(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """(doc_id, item_id, n_windows, n_shared, shift) of documents that hold ``min_share`` of an
-    item's windows; the item's word i is mostly the document's word i + shift."""
+    """(doc_id, item_id, n_windows, n_shared, runs) of documents that hold ``min_share`` of an
+    item's windows.  Each of ``runs`` is (far, shift, places): the item's windows at ``places``
+    are the document's windows at place + shift.  The shift of most windows comes first, then
+    those near to it."""
     known = item_windows(items).checkpoint()
     lengths = [r.length for r in known.select("length").distinct().orderBy("length").collect()]
     passes = 1 + known.count() // PER_PASS
@@ -76,14 +80,17 @@ def shared_templates(docs: DataFrame, items: DataFrame, min_share: float = MIN_S
             hits = found if hits is None else hits.unionAll(found)
     if hits is None:
         return docs.select("doc_id").limit(0).join(items.select("item_id").limit(0)).select(
-            "doc_id", "item_id", F.lit(0).alias("n_windows"), F.lit(0).alias("n_shared"), F.lit(0).alias("shift"))
+            "doc_id", "item_id", F.lit(0).alias("n_windows"), F.lit(0).alias("n_shared"),
+            F.array().cast("array<struct<far:int,shift:int,places:array<int>>>").alias("runs"))
     return (hits.groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.collect_set("item_at").alias("places"))
             .groupBy("doc_id", "item_id", "n_windows")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_shared"),
-                 F.max_by("shift", F.struct(F.size("places"), -F.col("shift"))).alias("shift"))
+                 F.max_by("shift", F.struct(F.size("places"), -F.col("shift"))).alias("main"),
+                 F.collect_list(F.struct("shift", "places")).alias("runs"))
             .where(F.col("n_shared") >= min_share * F.col("n_windows"))
-            .select("doc_id", "item_id", "n_windows", "n_shared", "shift"))
+            .select("doc_id", "item_id", "n_windows", "n_shared", F.array_sort(F.transform("runs", lambda r: F.struct(
+                F.abs(r["shift"] - F.col("main")).alias("far"), r["shift"].alias("shift"), r["places"].alias("places")))).alias("runs")))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -94,11 +101,20 @@ def contaminated(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE
                         _words(F.coalesce("text", F.lit(""))).alias("item_words"))
     text = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", _words(F.coalesce("text", F.lit(""))).alias("doc_words"))
+    length = F.least(F.size("template"), F.lit(WINDOW))
+
+    def same_words(run: Column) -> Column:
+        return F.filter(run["places"], lambda p: F.slice("item_words", p + 1, length) == F.slice("doc_words", p + run["shift"] + 1, length))
+
+    def shift_at(i: Column) -> Column:
+        return F.get(F.filter("runs", lambda r: F.exists(r["places"], lambda p: (p <= i) & (i < p + length))), 0)["shift"]
+
     slots = F.filter(F.transform("template", lambda t, i: F.when(t.isin(NUMBER, UNIT, NAME), F.struct(
-        F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("shift")).alias("doc")))),
+        F.get("item_words", i).alias("item"), F.get("doc_words", i + shift_at(i)).alias("doc")))),
         lambda s: s.isNotNull() & s["doc"].isNotNull())
-    values = F.array_distinct("slots")
+    n_same = F.size(F.array_distinct(F.flatten(F.transform("runs", same_words))))
+    consistent = F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
     return (shared.join(item, "item_id").join(text, "doc_id").withColumn("slots", slots)
-            .where(F.size(values) == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))))
+            .where(consistent | (n_same >= min_share * F.col("n_windows")))
             .select("doc_id", "item_id", "n_windows", "n_shared", F.size("slots").alias("n_slots"),
                     F.exists("slots", lambda s: s["item"] != s["doc"]).alias("reworded")))

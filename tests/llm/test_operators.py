@@ -95,6 +95,19 @@ def test_reworded_questions_are_found_if_their_values_are_consistent(spark):
     assert [(r.doc_id, r.reworded) for r in decontamination.contaminated(docs, items).collect()] == [(1, True)]
 
 
+def test_parts_of_items_and_items_with_added_words_are_found(spark):
+    # a made-up question
+    question = ("A train leaves Boston at 40 km per hour and meets another train near the old bridge while 12 people wait on the platform, "
+                "and then it goes on to the coast at 40 km per hour until all 12 people from Boston are home again")
+    words = question.split()
+    partly = " ".join(words[:32]) + " and so on, which nobody in the whole town had ever seen or heard of before that day in May"
+    added = " ".join([*words[:21], "quietly", *words[21:]])
+    renewed = added.replace("40", "55").replace("Boston", "Denver")
+    docs = spark.createDataFrame([(1, partly), (2, added), (3, renewed), (4, renewed.replace("55", "60", 1))], "doc_id long, text string")
+    got = decontamination.contaminated(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.reworded for r in got} == {1: False, 2: False, 3: True}
+
+
 def test_preference_pairs(spark):
     # made-up chat turns
     rows = [(1, s, t, r, x) for s, last in (("chosen", "Yes."), ("rejected", None)) for t, r, x in ((0, "user", "Hi"), (1, "assistant", last))]
