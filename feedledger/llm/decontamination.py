@@ -8,6 +8,10 @@ Else the words under the placeholders of these windows are compared: the documen
 with new values if each value of the item always became the same value.  Parts of an item that
 the document leaves out or changes have no say, and words may be put in between.
 
+The first word of a sentence may be a name or not.  Windows with such words are therefore hashed
+twice, with the word and with a placeholder, and either may match.  Its value is compared if the
+item has the same word as a name inside a sentence.
+
 Null and empty texts hold nothing; an item shorter than a window is one window of its own
 length, and an item without words is ignored.
 """
@@ -24,6 +28,8 @@ MIN_SHARE = 0.5
 PER_PASS = 2_000_000
 
 NUMBER, UNIT, NAME = "0", "0u", "0n"
+#: Put before the first word of a sentence.
+FIRST = "0s"
 UNITS = "mm|cm|m|km|in|ft|yd|miles?|mg|g|kg|lbs?|oz|ml|l|litres?|liters?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|mph|kmh"
 
 
@@ -34,8 +40,9 @@ def _words(text: Column) -> Column:
 
 
 def _template(text: Column) -> Column:
-    """As ``_words``, with placeholders: as many words, in the same places."""
+    """As ``_words``, with placeholders and marked first words: as many words, in the same places."""
     text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N}][,;]? )\p{Lu}[\p{Ll}\p{Lu}]*+", NAME)
+    text = F.regexp_replace(text, r"(^[^\p{L}\p{N}]{0,9}+|[.!?][^\p{L}\p{N}\s]{0,3}+\s{1,9}+[^\p{L}\p{N}\s]{0,3}+)(?=\p{L})", "$1" + FIRST)
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])\p{N}[\p{N}.,:/]*+(?![\p{L}])", NUMBER)
     return _words(F.regexp_replace(text, rf"(?<=(?<![\p{{L}}\p{{N}}])0 )(?i:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT))
 
@@ -45,11 +52,16 @@ def _let(value: Column, body) -> Column:
 
 
 def _windows(words: Column, length: int) -> Column:
-    """Hashes of all runs of ``length`` words."""
+    """For all runs of ``length`` template words, their hashes with and without first words."""
     def hashes(h: Column) -> Column:
         starts = F.slice(h, F.lit(1), F.greatest(F.size(h) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda x, i: F.xxhash64(F.lit(length), x, *(F.get(h, i + k) for k in range(1, length))))
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), hashes)
+
+        def of(i: Column, name: str) -> Column:
+            return F.xxhash64(F.lit(length), *(F.get(h, i + k)[name] for k in range(length)))
+        return F.transform(starts, lambda _, i: F.array(of(i, "said"), of(i, "open")))
+    return _let(F.transform(words, lambda w: F.struct(
+        F.xxhash64(F.when(w.startswith(FIRST), F.substr(w, F.lit(len(FIRST) + 1))).otherwise(w)).alias("said"),
+        F.xxhash64(F.when(w.startswith(FIRST), F.lit(FIRST)).otherwise(w)).alias("open"))), hashes)
 
 
 def item_windows(items: DataFrame) -> DataFrame:
@@ -59,7 +71,8 @@ def item_windows(items: DataFrame) -> DataFrame:
                       _windows(F.col("words"), WINDOW))
     return (words.withColumn("each", each)
             .select("item_id", F.size("each").alias("n_windows"), F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
-                    F.posexplode("each").alias("item_at", "window")))
+                    F.posexplode("each").alias("item_at", "window"))
+            .withColumn("window", F.explode(F.array_distinct("window"))))
 
 
 def shared_templates(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -73,7 +86,8 @@ def shared_templates(docs: DataFrame, items: DataFrame, min_share: float = MIN_S
     words = docs.select("doc_id", _template(F.coalesce("text", F.lit(""))).alias("words"))
     hits = None
     for length in lengths:
-        windows = words.select("doc_id", F.posexplode(_windows(F.col("words"), length)).alias("at", "window"))
+        windows = words.select("doc_id", F.posexplode(_windows(F.col("words"), length)).alias("at", "window")).withColumn(
+            "window", F.explode(F.array_distinct("window")))
         for k in range(passes):
             part = known.where((F.col("length") == length) & (F.pmod("window", F.lit(passes)) == k)).drop("length")
             found = windows.join(F.broadcast(part), "window")
@@ -109,12 +123,15 @@ def contaminated(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE
     def shift_at(i: Column) -> Column:
         return F.get(F.filter("runs", lambda r: F.exists(r["places"], lambda p: (p <= i) & (i < p + length))), 0)["shift"]
 
-    slots = F.filter(F.transform("template", lambda t, i: F.when(t.isin(NUMBER, UNIT, NAME), F.struct(
-        F.get("item_words", i).alias("item"), F.get("doc_words", i + shift_at(i)).alias("doc")))),
+    names = F.filter("item_words", lambda _, i: F.get("template", i) == NAME)
+    slots = F.filter(F.transform("template", lambda t, i: F.when(t.isin(NUMBER, UNIT, NAME) | t.startswith(FIRST), F.struct(
+        F.get("item_words", i).alias("item"), F.get("doc_words", i + shift_at(i)).alias("doc"),
+        (~t.startswith(FIRST) | F.array_contains("names", F.get("item_words", i))).alias("value")))),
         lambda s: s.isNotNull() & s["doc"].isNotNull())
+    values = F.filter("slots", lambda s: s["value"])
     n_same = F.size(F.array_distinct(F.flatten(F.transform("runs", same_words))))
-    consistent = F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
-    return (shared.join(item, "item_id").join(text, "doc_id").withColumn("slots", slots)
+    consistent = F.size(F.array_distinct("values")) == F.size(F.array_distinct(F.transform("values", lambda s: s["item"])))
+    return (shared.join(item.withColumn("names", names), "item_id").join(text, "doc_id").withColumn("slots", slots).withColumn("values", values)
             .where(consistent | (n_same >= min_share * F.col("n_windows")))
-            .select("doc_id", "item_id", "n_windows", "n_shared", F.size("slots").alias("n_slots"),
+            .select("doc_id", "item_id", "n_windows", "n_shared", F.size("values").alias("n_slots"),
                     F.exists("slots", lambda s: s["item"] != s["doc"]).alias("reworded")))

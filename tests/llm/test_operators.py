@@ -108,6 +108,15 @@ def test_parts_of_items_and_items_with_added_words_are_found(spark):
     assert {r.doc_id: r.reworded for r in got} == {1: False, 2: False, 3: True}
 
 
+def test_new_names_at_the_start_of_sentences(spark):
+    # made-up questions
+    question = "{a} has 12 red apples in a bag. {b} gives away 5 of them at school. {c} wants to know how many of the apples are left for {a} now."
+    one, two = question.format(a="Ann", b="Tom", c="Eve"), question.format(a="Zoe", b="Max", c="Kim")
+    docs = spark.createDataFrame([(1, two), (2, one.lower().replace(".", "")), (3, two.replace("Zoe", "Ida", 1))], "doc_id long, text string")
+    got = decontamination.contaminated(docs, spark.createDataFrame([(1, one)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.reworded for r in got} == {1: True, 2: False}
+
+
 def test_preference_pairs(spark):
     # made-up chat turns
     rows = [(1, s, t, r, x) for s, last in (("chosen", "Yes."), ("rejected", None)) for t, r, x in ((0, "user", "Hi"), (1, "assistant", last))]
