@@ -216,7 +216,15 @@ def _lowest(links: np.ndarray) -> np.ndarray:
         low = new
 
 
-def verified(members: DataFrame, n_rows: int) -> DataFrame:
+def grouped(rows: DataFrame, n_members: int) -> DataFrame:
+    """``rows`` with the column bucket, by which they go to tasks.  Parts of a large family hold
+    about two blocks and repeat its members many times, so each goes alone; small families share
+    buckets of about a block."""
+    together = F.pmod(F.xxhash64("part"), F.lit(1 + n_members // BLOCK))
+    return rows.withColumn("bucket", F.when(F.col("n_blocks") > 1, F.col("part")).otherwise(together))
+
+
+def verified(members: DataFrame, n_members: int) -> DataFrame:
     """(a, b): links between documents of the same ``part``; where a part has rows marked
     ``asks``, only pairs with such a row are compared."""
     def compare(table: pa.Table) -> pa.Table:
@@ -235,8 +243,8 @@ def verified(members: DataFrame, n_rows: int) -> DataFrame:
         pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    bucket = F.pmod(F.xxhash64("part"), F.lit(1 + n_rows // BLOCK))
-    return members.select("doc_id", "text", "part", "asks", bucket.alias("bucket")).groupBy("bucket").applyInArrow(compare, "a long, b long")
+    return (grouped(members, n_members).select("doc_id", "text", "part", "asks", "bucket")
+            .groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
 
 def _parts(rows: DataFrame, *others) -> DataFrame:
@@ -260,8 +268,8 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
 
     # the first block of each family against every block
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block")
-    asking = members.where("block = 0").select("doc_id", "text", "family", everywhere, F.lit(True).alias("asks"))
-    others = members.where("block > 0").select("doc_id", "text", "family", "block", F.lit(False).alias("asks"))
+    asking = members.where("block = 0").select("doc_id", "text", "family", "n_blocks", everywhere, F.lit(True).alias("asks"))
+    others = members.where("block > 0").select("doc_id", "text", "family", "n_blocks", "block", F.lit(False).alias("asks"))
     links = verified(_parts(asking.unionAll(others), "block"), n_members).checkpoint()
 
     # what that leaves open in large families
@@ -277,8 +285,8 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
         rest = large.where("block > 0").join(askers, "family")
         asked = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_askers") - 1)).alias("asker")
         asking = (rest.join(left.select("doc_id"), "doc_id", "left_semi").withColumn("asker", F.pmod(F.xxhash64(F.lit(1), "doc_id"), "n_askers"))
-                  .select("doc_id", "text", "family", "asker", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_blocks") - 1)).alias("block"), F.lit(True).alias("asks")))
-        answering = rest.select("doc_id", "text", "family", asked, "block", F.lit(False).alias("asks"))
+                  .select("doc_id", "text", "family", "n_blocks", "asker", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_blocks") - 1)).alias("block"), F.lit(True).alias("asks")))
+        answering = rest.select("doc_id", "text", "family", "n_blocks", asked, "block", F.lit(False).alias("asks"))
         links = links.unionAll(verified(_parts(asking.unionAll(answering), "asker", "block"), n_members))
 
     found = classes.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

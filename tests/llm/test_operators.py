@@ -69,6 +69,23 @@ def test_near_duplicates(documents, scratch):
     assert all(got[i] == i for i in (4, 5, 6, 7, 8, 9, 20))
 
 
+def test_parts_of_a_large_family_go_to_tasks_alone(spark, scratch, monkeypatch):
+    # pages of one template, alike but not enough to be linked
+    shared = " ".join(f"shared{i}" for i in range(100))
+    pages = spark.createDataFrame([(i, shared + "".join(f" own{i}x{k}" for k in range(15))) for i in range(60)], "doc_id long, text string")
+    largest, grouped = [], ngram_join.grouped
+
+    def watched(rows, n_members):
+        out = grouped(rows, n_members)
+        largest.append(out.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(ngram_join, "BLOCK", 10)
+    monkeypatch.setattr(ngram_join, "grouped", watched)
+    assert all(r.doc_id == r.component_id for r in ngram_join.near_duplicates(pages, scratch).collect())
+    assert len(largest) == 2 and max(largest) <= 40
+
+
 def test_prefix_leaves_room_for_every_linked_set():
     assert ngram_join.rare_ones(100, 100) == ngram_join.may_miss(100) == 21
     assert ngram_join.may_miss(500) <= ngram_join.rare_ones(1000, 250) <= 200
