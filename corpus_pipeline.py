@@ -1,5 +1,5 @@
-"""From raw documents to token ids: drop what does not read like trusted text, take out lines
-that many documents share, keep one of each group of near-duplicates, drop documents that
+"""From raw documents to token ids: drop what does not read like trusted text, keep lines that
+many documents share in the first of them only, keep one of each group of near-duplicates, drop documents that
 repeat benchmark items, and encode the rest.
 
 Each stage takes the documents that the one before it kept.  All but the last return the
@@ -23,8 +23,9 @@ def keep_usual_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that stand in ten or more of them."""
-    kept = line_dedup.without_shared_lines(docs)
+    """All documents; a line that stands in ten or more of them stays only in the first, so that
+    a text with many copies is kept once."""
+    kept = line_dedup.without_shared_lines(docs, keep_first=True)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 

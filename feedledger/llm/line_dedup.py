@@ -37,18 +37,21 @@ def occurrences(docs: DataFrame, min_length: int = 1) -> DataFrame:
                     F.xxhash64(F.lit("b"), "key").alias("key_b")))
 
 
-def dropped_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> DataFrame:
+def dropped_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
     """(doc_id, text_hash, dropped): per document with lines to drop, its bitmap as an array
-    of (word, bits); bit b of word w stands for line 64 * w + b."""
+    of (word, bits); bit b of word w stands for line 64 * w + b.  With ``keep_first``, a shared
+    line stays in the document with the smallest id that has it."""
     runs = ["key_a", "key_b", "salt"]
     hashed = occurrences(docs, min_length).checkpoint()  # read for the bounds of the ranges, too
     lines = hashed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).repartitionByRange(*runs)
     in_order = Window.partitionBy(*runs).orderBy("doc_id", "position")
     first = ~F.lag("doc_id").over(in_order).eqNullSafe(F.col("doc_id")) | (F.row_number().over(in_order) == 1)
-    shared = (lines.withColumn("first", first).groupBy("key_a", "key_b").agg(F.count_if("first").alias("n_docs"))
-              .where(F.col("n_docs") >= min_docs).select("key_a", "key_b"))
+    home = [F.min("doc_id").alias("home")] if keep_first else []
+    shared = (lines.withColumn("first", first).groupBy("key_a", "key_b").agg(F.count_if("first").alias("n_docs"), *home)
+              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % 64)
-    return (hashed.join(shared, ["key_a", "key_b"])
+    found = hashed.join(shared, ["key_a", "key_b"])
+    return ((found.where(~F.col("doc_id").eqNullSafe(F.col("home"))) if keep_first else found)
             .groupBy("doc_id", "text_hash", F.floor(F.col("position") / 64).cast("int").alias("word"))
             .agg(F.bit_or(bit).alias("bits"))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("dropped")))
@@ -77,9 +80,10 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame, count: str | None = None) ->
                     *([F.coalesce(n_dropped, F.lit(0).cast("long")).alias(count)] if count else [])))
 
 
-def without_shared_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> DataFrame:
-    """``docs`` without the lines whose key stands in ``min_docs`` documents or more."""
-    return drop_lines(docs, dropped_lines(docs, min_docs, min_length))
+def without_shared_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
+    """``docs`` without the lines whose key stands in ``min_docs`` documents or more; with
+    ``keep_first``, the first of these documents keeps them, so that no text is lost."""
+    return drop_lines(docs, dropped_lines(docs, min_docs, min_length, keep_first))
 
 
 def line_digests(docs: DataFrame, min_docs: int = 10, min_length: int = 1) -> DataFrame:

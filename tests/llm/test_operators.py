@@ -43,6 +43,13 @@ def test_shared_lines_are_dropped_everywhere(documents):
     assert line_dedup.line_digests(documents.limit(0)).count() == 0
 
 
+def test_shared_lines_can_stay_in_the_first_document(documents):
+    copies = documents.sparkSession.range(50, 65).selectExpr("id AS doc_id", "'First line.\\nSecond line.\\nFirst line.' AS text", "'en' AS lang")
+    got = texts(line_dedup.without_shared_lines(documents.unionAll(copies), keep_first=True))
+    assert got[50] == "First line.\nSecond line.\nFirst line." and got[51] == got[64] == ""
+    assert got[9].endswith("menu") and got[20] == "text 0 of its own"
+
+
 def test_statistics_of_texts(documents):
     for r in quality_rules.text_statistics(documents).join(documents, "doc_id").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
