@@ -7,8 +7,12 @@ the questions meet the counts where those are kept, split by hash, and the answe
 the block.  No task ever holds the whole model.
 
 A document is rejected if its perplexity is above a high quantile of the trusted documents in
-its language, with a margin; a language with few trusted documents goes by all of them.  Null
-and empty texts have no perplexity and are rejected.  Without trusted text nothing is.
+its language, with a margin.  For the quantile, each half of the trusted documents is scored
+under a model of the other half, as text that the model has not seen.  Few documents show only
+part of a language's range, so a low quantile is raised towards that of all languages, the less
+the more documents there are.  Null and empty texts have no perplexity and are rejected; other
+documents of a language without trusted text are kept.  Without any trusted text nothing is
+rejected.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ SYMBOL = 21
 START = 2
 BLOCK_BYTES = 8 << 20
 QUANTILE, MARGIN = 0.995, 1.5
-MIN_TRUSTED = 50
+#: Trusted documents with which a language's own quantile weighs as much as the common one.
+EVEN = 50
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,18 +130,26 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return dealt.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)
 
 
+def unseen_perplexities(trusted: DataFrame) -> DataFrame:
+    """As ``perplexities`` of ``trusted``, each half under a model of the other half."""
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    one, other = trusted.where(half == 0), trusted.where(half == 1)
+    return perplexities(one, other).unionAll(perplexities(other, one))
+
+
 def judged(docs: DataFrame, trusted_ids: DataFrame, work: str) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) of every document."""
     docs = docs.select("doc_id", "lang", "text")
-    trusted = docs.select("doc_id", "text").join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    language = F.coalesce("lang", F.lit("und"))
+    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     perplexities(docs, trusted).write.parquet(f"{work}/perplexities")
     scored = docs.sparkSession.read.parquet(f"{work}/perplexities")
-    language = F.coalesce("lang", F.lit("und"))
-    known = (scored.select("doc_id", language.alias("_lang"), "perplexity").join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi"))
+    known = unseen_perplexities(trusted.select("doc_id", language.alias("_lang"), "text")).where("perplexity IS NOT NULL").checkpoint()
     quantile = F.percentile_approx("perplexity", QUANTILE, 10000) * MARGIN
-    by_language = known.groupBy("_lang").agg(quantile.alias("own"), F.count("perplexity").alias("n")).where(F.col("n") >= MIN_TRUSTED).drop("n")
-    overall = known.agg(quantile).first()[0]
-    threshold = F.coalesce("own", F.lit(overall).cast("double"))
-    return (scored.withColumn("_lang", language).join(by_language, "_lang", "left").withColumn("threshold", threshold)
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("threshold").isNull()))
+    common = F.lit(known.agg(quantile).first()[0]).cast("double")
+    raised = F.col("own") * F.pow(common / F.col("own"), EVEN / (F.col("n") + EVEN))
+    by_language = known.groupBy("_lang").agg(quantile.alias("own"), F.count("*").alias("n")).select(
+        "_lang", F.greatest("own", raised).alias("threshold"))
+    usual = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    return (scored.withColumn("_lang", language).join(F.broadcast(by_language), "_lang", "left").withColumn("kept", usual | common.isNull())
             .select("doc_id", "lang", "perplexity", "threshold", "kept"))

@@ -169,3 +169,16 @@ def test_models_on_held_out_texts(spark, scratch):
     assert np.mean([(scores[i] >= 0.5) == toxic for i, _, _, toxic in rows[160:240]]) > 0.9 and 0 <= scores[900] <= 1
     kept = {r.doc_id: r.kept for r in quality_model.judged(docs, seen.select("doc_id"), scratch).collect()}
     assert not kept[903] and not kept[900] and sum(kept[i] for i in range(160, 240)) >= 78
+
+
+def test_clean_text_of_a_rare_language_is_kept(spark, scratch):
+    # made-up texts: many of few letters, a few of many characters, some of a language never trusted
+    random = np.random.default_rng(1)
+    words = "the and with from house river".split()
+    rows = [(i, " ".join(random.choice(words, 40)), "en") for i in range(200)]
+    rows += [(200 + i, "".join(map(chr, random.integers(0x4E00, 0x4E00 + 600, 300))), "zh") for i in range(24)]
+    rows += [(300, "".join(map(chr, random.integers(0xAC00, 0xAC00 + 600, 300))), "ko"), (301, "", "ko"), (302, "%#& qxz " * 40, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 150 OR doc_id BETWEEN 200 AND 211").select("doc_id")
+    kept = {r.doc_id: r.kept for r in quality_model.judged(docs, trusted, scratch).collect()}
+    assert all(kept[i] for i in [*range(212, 224), 300]) and not kept[301] and not kept[302]
