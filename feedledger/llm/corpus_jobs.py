@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join, quality_model, quality_rules, repeated_text, toxicity
+from feedledger.llm import (
+    byte_bpe, decontamination, filter_audit, language_id, line_dedup, neighbours, ngram_join, quality_model, quality_rules, repeated_text,
+    toxicity, vector_codes,
+)
 from feedledger.llm.samples import fold
 from feedledger.sources import fs
 from feedledger.sources.tables import read_table
@@ -76,3 +79,18 @@ def judge_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 400-byte passages that occur elsewhere."""
     return repeated_text.removal_digests(read_table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, by source."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), fs.fresh_folder(spark, "filter-audit"))
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, fs.fresh_folder(spark, "neighbours"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors, their errors and a digest of the codebooks."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"), fs.fresh_folder(spark, "vector-codes"))
