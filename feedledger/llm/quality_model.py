@@ -31,6 +31,10 @@ from feedledger.llm.batches import pieces
 SYMBOL = 21
 START = 2
 BLOCK_BYTES = 8 << 20
+#: Bytes of text whose trigrams are held at a time; a longer text is taken alone.
+PIECE_BYTES = 1 << 20
+#: Most ids of trusted documents that are sent to every task, 8 bytes each.
+IDS_SENT = 2_000_000
 QUANTILE, MARGIN = 0.995, 1.5
 #: Trusted documents with which a language's own quantile weighs as much as the common one.
 EVEN = 50
@@ -48,13 +52,17 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_trigrams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over all texts."""
+    """(gram, n_0, n_1) over all texts, by the half that a text belongs to."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                grams, n = np.unique(trigrams(piece.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
-    return texts.select("text").mapInArrow(rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            for piece in pieces(batch, "text", PIECE_BYTES):
+                grams, row = trigrams(piece.column("text"))
+                other = piece.column("half").to_numpy()[row] == 1
+                found, at = np.unique(grams, return_inverse=True)
+                n = [pa.array(np.bincount(at[chosen], minlength=len(found))) for chosen in (~other, other)]
+                yield pa.RecordBatch.from_arrays([pa.array(found), *n], ["gram", "n_0", "n_1"])
+    return (texts.select("text", "half").mapInArrow(rows, "gram long, n_0 long, n_1 long")
+            .groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1")))
 
 
 def _discounted(counts: DataFrame, context: Column, known: str) -> tuple[DataFrame, DataFrame]:
@@ -92,9 +100,11 @@ def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
             .select("gram", F.log(F.coalesce("own_3", none) + F.coalesce("rest_3", F.lit(1.0)) * middle).alias("log_p")))
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` with the column perplexity (per character) instead of the text."""
-    counts = count_trigrams(trusted).checkpoint()
+def perplexities(docs: DataFrame) -> DataFrame:
+    """``docs`` with two columns instead of the text: the perplexity per character under a model
+    of all trusted texts, and for trusted ones (their ``half`` is 0 or 1) the perplexity
+    ``unseen`` under a model of the other half."""
+    counts = count_trigrams(docs.where("half IS NOT NULL")).checkpoint()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // BLOCK_BYTES
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_blocks))).repartition("_block")
@@ -103,53 +113,71 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         for batch in batches:
             blocks = batch.column("_block").to_numpy()
             for block in np.unique(blocks):
-                texts = batch.column("text").filter(pa.array(blocks == block))
-                grams = np.unique(trigrams(texts)[0])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], ["_block", "gram"])
+                for piece in pieces(batch.filter(pa.array(blocks == block)), "text", PIECE_BYTES):
+                    grams = np.unique(trigrams(piece.column("text"))[0])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], ["_block", "gram"])
 
     # all columns, though two would do: the texts are then shuffled once for questions and scores
     asked = dealt.mapInArrow(ask, "_block long, gram long").distinct()
-    answers = asked.join(log_probabilities(counts, asked.select("gram").distinct()), "gram")
-    names = [c for c in docs.columns if c != "text"]
+    grams = asked.select("gram").distinct()
+    known = grams
+    for name, n in (("log_p", F.col("n_0") + F.col("n_1")), ("log_0", F.col("n_0")), ("log_1", F.col("n_1"))):
+        model = counts.select("gram", n.alias("n")).where("n > 0")
+        known = known.join(log_probabilities(model, grams).withColumnRenamed("log_p", name), "gram")
+    answers = asked.join(known, "gram")
+    names = [c for c in docs.columns if c not in ("text", "half")]
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        grams, logs = known.column("gram").to_numpy(), known.column("log_p").to_numpy()
+        grams = known.column("gram").to_numpy()
         order = np.argsort(grams)
-        grams, logs = grams[order], logs[order]
-        out = []
-        for batch in rows.select(["text"]).combine_chunks().to_batches():
-            for piece in pieces(batch, "text"):
+        grams = grams[order]
+        by_all, by_0, by_1 = (known.column(c).to_numpy()[order] for c in ("log_p", "log_0", "log_1"))
+        usual, unseen = [], []
+        for batch in rows.select(["text", "half"]).combine_chunks().to_batches():
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 asked_for, row = trigrams(piece.column("text"))
+                at = np.searchsorted(grams, asked_for)
                 n = np.bincount(row, minlength=piece.num_rows)
-                total = np.bincount(row, logs[np.searchsorted(grams, asked_for)] if len(row) else None, piece.num_rows)
-                value = np.exp(-total / np.maximum(n, 1))
-                out.append(pa.array(value, mask=n == 0))
-        return rows.select(names).append_column("perplexity", pa.chunked_array(out, pa.float64()))
+                half = piece.column("half").fill_null(-1).to_numpy()
 
-    schema = T.StructType([*(docs.schema[c] for c in names), T.StructField("perplexity", T.DoubleType())])
+                def value(logs: np.ndarray, missing: np.ndarray) -> pa.Array:
+                    total = np.bincount(row, logs, piece.num_rows)
+                    return pa.array(np.exp(-total / np.maximum(n, 1)), mask=missing)
+
+                usual.append(value(by_all[at] if len(row) else None, n == 0))
+                if (half >= 0).any() and len(row):
+                    unseen.append(value(np.where(half[row] == 0, by_1[at], by_0[at]), (n == 0) | (half < 0)))
+                else:
+                    unseen.append(pa.nulls(piece.num_rows, pa.float64()))
+        return (rows.select(names).append_column("perplexity", pa.chunked_array(usual, pa.float64()))
+                .append_column("unseen", pa.chunked_array(unseen, pa.float64())))
+
+    schema = T.StructType([*(docs.schema[c] for c in names), T.StructField("perplexity", T.DoubleType()), T.StructField("unseen", T.DoubleType())])
     return dealt.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)
 
 
-def unseen_perplexities(trusted: DataFrame) -> DataFrame:
-    """As ``perplexities`` of ``trusted``, each half under a model of the other half."""
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    one, other = trusted.where(half == 0), trusted.where(half == 1)
-    return perplexities(one, other).unionAll(perplexities(other, one))
+def in_halves(docs: DataFrame, trusted_ids: DataFrame, work: str) -> DataFrame:
+    """``docs`` with ``half``, 0 or 1 for trusted documents and null for others.  Up to
+    ``IDS_SENT`` ids go to every task; with more, the texts are joined with them once and kept."""
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
+    ids = trusted_ids.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("half", half)
+    if ids.count() <= IDS_SENT:
+        return docs.join(F.broadcast(ids), "doc_id", "left")
+    docs.join(ids, "doc_id", "left").write.parquet(f"{work}/halves")
+    return docs.sparkSession.read.parquet(f"{work}/halves")
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, work: str) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) of every document."""
-    docs = docs.select("doc_id", "lang", "text")
     language = F.coalesce("lang", F.lit("und"))
-    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    perplexities(docs, trusted).write.parquet(f"{work}/perplexities")
-    scored = docs.sparkSession.read.parquet(f"{work}/perplexities")
-    known = unseen_perplexities(trusted.select("doc_id", language.alias("_lang"), "text")).where("perplexity IS NOT NULL").checkpoint()
-    quantile = F.percentile_approx("perplexity", QUANTILE, 10000) * MARGIN
+    perplexities(in_halves(docs.select("doc_id", "lang", "text"), trusted_ids, work)).write.parquet(f"{work}/perplexities")
+    scored = docs.sparkSession.read.parquet(f"{work}/perplexities").withColumn("_lang", language)
+    known = scored.where("unseen IS NOT NULL")
+    quantile = F.percentile_approx("unseen", QUANTILE, 10000) * MARGIN
     common = F.lit(known.agg(quantile).first()[0]).cast("double")
     raised = F.col("own") * F.pow(common / F.col("own"), EVEN / (F.col("n") + EVEN))
     by_language = known.groupBy("_lang").agg(quantile.alias("own"), F.count("*").alias("n")).select(
         "_lang", F.greatest("own", raised).alias("threshold"))
     usual = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return (scored.withColumn("_lang", language).join(F.broadcast(by_language), "_lang", "left").withColumn("kept", usual | common.isNull())
+    return (scored.join(F.broadcast(by_language), "_lang", "left").withColumn("kept", usual | common.isNull())
             .select("doc_id", "lang", "perplexity", "threshold", "kept"))
