@@ -28,8 +28,9 @@ def with_column(df: DataFrame, source: str, into: str, kind: T.DataType, column:
     return df.mapInArrow(rows, T.StructType([*kept, T.StructField(into, kind)]))
 
 
-def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts (or lists) hold about ``limit`` bytes (or entries) together."""
+def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES, most_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Runs of at most ``most_rows`` rows whose texts (or lists) hold about ``limit`` bytes (or
+    entries) together."""
     values = batch.column(column)
     if batch.num_rows == 0:
         return
@@ -38,6 +39,7 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
     start, before = 0, 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(total, before + limit, side="right")))
+        end = min(end, start + (most_rows or batch.num_rows))
         yield batch.slice(start, end - start)
         start, before = end, int(total[end - 1])
 

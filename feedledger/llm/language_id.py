@@ -31,7 +31,8 @@ LENGTHS = (1, 2, 3, 4)
 PER_LANGUAGE = 300
 LANDMARKS = 256
 RIDGE = 1e-2
-PIECE = 1 << 20
+#: Bytes and number of texts that are taken at a time.
+PIECE, PIECE_ROWS = 1 << 20, 256
 
 _WORD_CHARACTER = re.compile(r"[^\W\d_]")
 _FOLDED = np.arange(256, dtype=np.uint64)
@@ -81,7 +82,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", PIECE):
+            for piece in pieces(batch, "text", PIECE, PIECE_ROWS):
                 bits = np.packbits(presence(piece.column("text")), axis=1)
                 yield pa.RecordBatch.from_arrays([piece.column("lang"), pa.array([b.tobytes() for b in bits], pa.binary())], ["lang", "bits"])
 
@@ -111,7 +112,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
         for batch in batches:
-            for piece in pieces(batch, "text", PIECE):
+            for piece in pieces(batch, "text", PIECE, PIECE_ROWS):
                 texts = piece.column("text")
                 told = np.array([bool(known.languages) and has_letter(t) for t in texts.to_pylist()], bool)
                 languages, score = np.full(len(texts), "und", object), np.zeros(len(texts))
