@@ -112,10 +112,11 @@ def _gain(junk: int, clean: int, junk_before: int, clean_before: int) -> float:
     return junk * (math.log2(junk / (junk + clean)) - math.log2(junk_before / (junk_before + clean_before)))
 
 
-def learn_rules(labelled: DataFrame, min_precision: float = 0.97, min_rows: int = 20, max_rules: int = 12,
+def learn_rules(labelled: DataFrame, min_precision: float = 0.97, min_certain: float = 0.85, max_rules: int = 12,
                 max_conditions: int = 4) -> list[Rule]:
     """``labelled`` has the statistics and a boolean ``junk``.  A rule is kept if on the rows
-    held back for pruning at least ``min_precision`` of those it covers are junk."""
+    held back for pruning at least ``min_precision`` of those it covers are junk, and if they are
+    enough to be 80 % sure that ``min_certain`` of all it covers are."""
     rows = labelled.where(F.col("junk").isNotNull()).select(
         "junk", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held"), *(F.expr(v).alias(k) for k, v in FEATURES.items()))
     quantiles = [i / CUTS for i in range(CUTS + 1)]
@@ -126,13 +127,17 @@ def learn_rules(labelled: DataFrame, min_precision: float = 0.97, min_rows: int
     bins = [_bin(k, cuts[k]).alias(k) for k in FEATURES]
     left = rows.select("junk", "held", *bins).groupBy("junk", "held", *FEATURES).count().checkpoint()
     rules: list[Rule] = []
-    while len(rules) < max_rules:
-        rule = _grow(left.where(~F.col("held")), cuts, max_conditions)
-        rule = _prune(left.where("held"), rule, min_precision, min_rows)
-        if not rule:
+    for _ in range(max_rules):
+        grown = _grow(left.where(~F.col("held")), cuts, max_conditions)
+        if not grown:
             break
-        rules.append(rule)
-        left = left.where(~_all(c.covers() for c in rule))
+        rule = _prune(left.where("held"), grown, min_precision, min_certain)
+        covered = _all(c.covers() for c in rule or grown)
+        if rule:
+            rules.append(rule)
+            left = left.where(~covered)
+        else:  # the next rule is grown for other junk
+            left = left.where(F.col("held") | ~F.col("junk") | ~covered)
     return rules
 
 
@@ -181,7 +186,16 @@ def _grow(cells: DataFrame, cuts: dict[str, list[float]], max_conditions: int) -
     return rule
 
 
-def _prune(cells: DataFrame, rule: Rule, min_precision: float, min_rows: int) -> Rule:
+def _surely(junk: int, rows: int, z: float = 0.8416) -> float:
+    """Lower end of Wilson's interval for the share of junk; one time in five the share is lower."""
+    if not rows:
+        return 0.0
+    share = junk / rows
+    spread = z * math.sqrt(share * (1 - share) / rows + z * z / (4 * rows * rows))
+    return (share + z * z / (2 * rows) - spread) / (1 + z * z / rows)
+
+
+def _prune(cells: DataFrame, rule: Rule, min_precision: float, min_certain: float) -> Rule:
     """The beginning of the rule with the best (junk - clean) / (junk + clean) on held-back
     rows, the shortest of equals; empty if that is not precise enough."""
     if not rule:
@@ -192,7 +206,7 @@ def _prune(cells: DataFrame, rule: Rule, min_precision: float, min_rows: int) ->
     scores = [((junk - clean) / max(junk + clean, 1), junk + clean, junk) for junk, clean in zip(sums[::2], sums[1::2])]
     n = max(range(len(scores)), key=lambda i: (round(scores[i][0], 3), -i))
     _, rows, junk = scores[n]
-    return rule[:n + 1] if rows >= min_rows and junk >= min_precision * rows else ()
+    return rule[:n + 1] if junk >= min_precision * rows and _surely(junk, rows) >= min_certain else ()
 
 
 def rule_number(rules: list[Rule]) -> Column:
