@@ -31,8 +31,9 @@ from feedledger.llm.batches import pieces
 SYMBOL = 21
 START = 2
 BLOCK_BYTES = 8 << 20
-#: Bytes of text whose trigrams are held at a time; a longer text is taken alone.
-PIECE_BYTES = 1 << 20
+#: Bytes of text that are taken at a time (a longer text is taken alone), and characters of them
+#: whose trigrams are held at a time.
+PIECE_BYTES, STRETCH = 1 << 20, 1 << 18
 #: Most ids of trusted documents that are sent to every task, 8 bytes each.
 IDS_SENT = 2_000_000
 QUANTILE, MARGIN = 0.995, 1.5
@@ -40,15 +41,18 @@ QUANTILE, MARGIN = 0.995, 1.5
 EVEN = 50
 
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the two before it as one number, and its text's number."""
+def trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each character with the two before it as one number, and its text's number, ``STRETCH``
+    characters at a time."""
     texts = [t or "" for t in texts.to_pylist()]
     pad = chr(START) * 2
-    symbols = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    row = np.repeat(np.arange(len(texts)), lengths)
-    at = np.arange(len(row)) + 2 * row
-    return symbols[at] << 2 * SYMBOL | symbols[at + 1] << SYMBOL | symbols[at + 2], row
+    symbols = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.fromiter(map(len, texts), np.int64, len(texts)))
+    for start in range(0, len(rows), STRETCH):
+        row = rows[start:start + STRETCH]
+        at = np.arange(start, start + len(row)) + 2 * row
+        first, second, third = (symbols[at + i].astype(np.int64) for i in range(3))
+        yield first << 2 * SYMBOL | second << SYMBOL | third, row
 
 
 def count_trigrams(texts: DataFrame) -> DataFrame:
@@ -56,11 +60,11 @@ def count_trigrams(texts: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", PIECE_BYTES):
-                grams, row = trigrams(piece.column("text"))
-                other = piece.column("half").to_numpy()[row] == 1
-                found, at = np.unique(grams, return_inverse=True)
-                n = [pa.array(np.bincount(at[chosen], minlength=len(found))) for chosen in (~other, other)]
-                yield pa.RecordBatch.from_arrays([pa.array(found), *n], ["gram", "n_0", "n_1"])
+                for grams, row in trigrams(piece.column("text")):
+                    other = piece.column("half").to_numpy()[row] == 1
+                    found, at = np.unique(grams, return_inverse=True)
+                    n = [pa.array(np.bincount(at[chosen], minlength=len(found))) for chosen in (~other, other)]
+                    yield pa.RecordBatch.from_arrays([pa.array(found), *n], ["gram", "n_0", "n_1"])
     return (texts.select("text", "half").mapInArrow(rows, "gram long, n_0 long, n_1 long")
             .groupBy("gram").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1")))
 
@@ -114,12 +118,14 @@ def perplexities(docs: DataFrame) -> DataFrame:
             blocks = batch.column("_block").to_numpy()
             for block in np.unique(blocks):
                 for piece in pieces(batch.filter(pa.array(blocks == block)), "text", PIECE_BYTES):
-                    grams = np.unique(trigrams(piece.column("text"))[0])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], ["_block", "gram"])
+                    for grams, _ in trigrams(piece.column("text")):
+                        grams = np.unique(grams)
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams)], ["_block", "gram"])
 
     # all columns, though two would do: the texts are then shuffled once for questions and scores
     asked = dealt.mapInArrow(ask, "_block long, gram long").distinct()
-    grams = asked.select("gram").distinct()
+    # counted rather than made distinct, which Spark would do by reading the texts again
+    grams = asked.groupBy("gram").agg(F.count("*").alias("blocks")).where("blocks > 0").select("gram")
     known = grams
     for name, n in (("log_p", F.col("n_0") + F.col("n_1")), ("log_0", F.col("n_0")), ("log_1", F.col("n_1"))):
         model = counts.select("gram", n.alias("n")).where("n > 0")
@@ -135,20 +141,16 @@ def perplexities(docs: DataFrame) -> DataFrame:
         usual, unseen = [], []
         for batch in rows.select(["text", "half"]).combine_chunks().to_batches():
             for piece in pieces(batch, "text", PIECE_BYTES):
-                asked_for, row = trigrams(piece.column("text"))
-                at = np.searchsorted(grams, asked_for)
-                n = np.bincount(row, minlength=piece.num_rows)
                 half = piece.column("half").fill_null(-1).to_numpy()
-
-                def value(logs: np.ndarray, missing: np.ndarray) -> pa.Array:
-                    total = np.bincount(row, logs, piece.num_rows)
-                    return pa.array(np.exp(-total / np.maximum(n, 1)), mask=missing)
-
-                usual.append(value(by_all[at] if len(row) else None, n == 0))
-                if (half >= 0).any() and len(row):
-                    unseen.append(value(np.where(half[row] == 0, by_1[at], by_0[at]), (n == 0) | (half < 0)))
-                else:
-                    unseen.append(pa.nulls(piece.num_rows, pa.float64()))
+                n, total, total_unseen = np.zeros((3, piece.num_rows))
+                for asked_for, row in trigrams(piece.column("text")):
+                    at = np.searchsorted(grams, asked_for)
+                    n += np.bincount(row, minlength=piece.num_rows)
+                    total += np.bincount(row, by_all[at], piece.num_rows)
+                    if (half[row] >= 0).any():
+                        total_unseen += np.bincount(row, np.where(half[row] == 0, by_1[at], by_0[at]), piece.num_rows)
+                usual.append(pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0))
+                unseen.append(pa.array(np.exp(-total_unseen / np.maximum(n, 1)), mask=(n == 0) | (half < 0)))
         return (rows.select(names).append_column("perplexity", pa.chunked_array(usual, pa.float64()))
                 .append_column("unseen", pa.chunked_array(unseen, pa.float64())))
 
