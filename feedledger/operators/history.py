@@ -14,8 +14,8 @@ Two implementations of the same rules:
   the daily job.
 * ``replay_delta`` applies any number of pulls in one pass: the per-key decisions need
   only digests and day numbers, so a narrow per-key fold (one shuffle on the key) decides
-  which rows to append and which earlier row each tombstone copies, and one join brings
-  the wide payload back.  It replaces a loop of one Spark job per pull, whose plans would
+  which rows to append and which earlier row each tombstone copies; only those rows are then
+  read in full.  It replaces a loop of one Spark job per pull, whose plans would
   otherwise grow with every pull.
 """
 
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedledger.functions.timeparse import day_number, midnight_minus_days, ts_lit
+from feedledger.operators.late import likely
 from feedledger.spec import POSTINGS, FeedSpec
 
 # Open end of a version's validity in the type-2 view.
@@ -65,26 +66,39 @@ def comparison_state(log: DataFrame, run_ts: dt.datetime, spec: FeedSpec = POSTI
     return newest.where(F.col("meta_is_deleted") == 0)
 
 
+def delta_keys(snapshot: DataFrame, log: DataFrame, run_ts: dt.datetime, spec: FeedSpec = POSTINGS,
+               listed_keys: DataFrame | None = None) -> DataFrame:
+    """Which rows one pull appends: the key and, for tombstones (``gone`` = 1), the load time of
+    the state row they copy.  Reads keys, digests and event times only."""
+    key, loaded = spec.key, "meta_insert_date"
+    narrow = [c for c in (key, spec.event_time, loaded, "meta_hash", "meta_is_deleted") if c]
+    snap = in_window(snapshot, run_ts, spec)
+    state = comparison_state(log.select(*narrow), run_ts, spec).select(key, loaded, "meta_hash")
+    changed = snap.select(key, "meta_hash").join(state, [key, "meta_hash"], "left_anti")
+    gone = state.join(snap.select(key), key, "left_anti")
+    if listed_keys is not None:
+        gone = gone.join(listed_keys.select(key), key, "left_anti")
+    return (changed.select(key, ts_lit(run_ts).alias(loaded), F.lit(0).alias("gone"))
+            .unionAll(gone.select(key, loaded, F.lit(1))))
+
+
 def snapshot_delta(snapshot: DataFrame, log: DataFrame, run_ts: dt.datetime,
                    spec: FeedSpec = POSTINGS, listed_keys: DataFrame | None = None) -> DataFrame:
-    """Rows one pull appends to the log.
+    """Rows one pull appends to the log.  Keys and digests decide which; only those rows are
+    then read in full.
 
     snapshot: one row per key with the payload columns and digests.
     log: the change log before this pull (may be empty).
     listed_keys: keys the pull listed in rows that failed validation; they count as
         present, so a bad row alone does not tombstone a posting.
     """
-    snap = in_window(snapshot, run_ts, spec)
-    state = comparison_state(log, run_ts, spec)
-    ts = ts_lit(run_ts)
-    versions = (
-        snap.join(state.select(spec.key, "meta_hash"), [spec.key, "meta_hash"], "left_anti")
-        .withColumns({"meta_insert_date": ts, "meta_is_deleted": F.lit(0)})
-    )
-    gone = state.join(snap.select(spec.key), spec.key, "left_anti")
-    if listed_keys is not None:
-        gone = gone.join(listed_keys.select(spec.key), spec.key, "left_anti")
-    tombstones = gone.withColumns({"meta_insert_date": ts, "meta_is_deleted": F.lit(1)})
+    key, loaded, ts = spec.key, "meta_insert_date", ts_lit(run_ts)
+    decided = delta_keys(snapshot, log, run_ts, spec, listed_keys).checkpoint()
+    changed, gone = decided.where("gone = 0").select(key), decided.where("gone = 1").select(key, loaded)
+    versions = (likely(snapshot, changed, [key]).join(changed, key, "left_semi")
+                .withColumns({loaded: ts, "meta_is_deleted": F.lit(0)}))
+    tombstones = (likely(log, gone, [key, loaded]).join(gone, [key, loaded], "left_semi")
+                  .withColumns({loaded: ts, "meta_is_deleted": F.lit(1)}))
     # The log defines the output columns; a column the snapshot lacks reads NULL.
     def shaped(df: DataFrame) -> DataFrame:
         return df.select(*[
@@ -182,16 +196,17 @@ def _fold(batch: list[tuple[int, int | None]]) -> F.Column:
     return F.aggregate(visit, init, step).out
 
 
-def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | None = None,
-                 prior_runs: Iterable[dt.datetime] = (), spec: FeedSpec = POSTINGS,
-                 listed_keys: DataFrame | None = None) -> DataFrame:
-    """Log rows appended by applying the pulls ``runs`` in time order.
+def decide(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | None = None,
+           prior_runs: Iterable[dt.datetime] = (), spec: FeedSpec = POSTINGS,
+           listed_keys: DataFrame | None = None) -> DataFrame:
+    """Which rows the pulls ``runs``, applied in time order, append to the log: key,
+    meta_insert_date, meta_is_deleted and ``source_date``, the load time of the snapshot or log
+    row that each one copies.  Callers that use it more than once should store it first.
 
-    snapshots: one row per (meta_insert_date, key) - each pull's de-duplicated rows, with
-        meta_insert_date set to that pull's run time - with payload columns and digests.
+    snapshots: one row per (meta_insert_date, key), with meta_insert_date set to the pull's run
+        time; of its other columns only event time and digest are read.
     prior: log rows of earlier completed runs (``prior_runs`` lists their run times).
     listed_keys: (meta_insert_date, key) of keys listed only in rows that failed validation.
-    Returns rows in log column order, equal to applying ``snapshot_delta`` pull by pull.
     """
     spark = snapshots.sparkSession
     runs = sorted(runs)
@@ -248,24 +263,36 @@ def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame
                .select(key, F.col("d.ord").alias("ord"), F.col("d.del").alias("meta_is_deleted"),
                        F.col("d.src").alias("src_ord")))
 
-    # Wide payload: the row each decision copies - a pull's snapshot row for versions, or
-    # the earlier version a tombstone repeats (from this batch or from the prior log).
+    dates = ords.select(F.col("_ord").alias("ord"), F.col("_run_ts").alias("meta_insert_date"))
+    sources = ords.select(F.col("_ord").alias("src_ord"), F.col("_run_ts").alias("source_date"))
+    return (decided.join(dates, "ord").join(sources, "src_ord")
+            .select(key, "meta_insert_date", "meta_is_deleted", "source_date"))
+
+
+def with_payload(decided: DataFrame, rows: DataFrame, prior: DataFrame | None = None, spec: FeedSpec = POSTINGS) -> DataFrame:
+    """The log rows for ``decided``: each copies the row with its key and source date, from the
+    snapshot ``rows`` or, for tombstones of older versions, from the ``prior`` log.  Snapshot
+    columns that the log does not have yet are kept; older rows read NULL there."""
+    key = [spec.key, "source_date"]
     payload = list(spec.payload)
-    extra = [c for c in snapshots.columns if c not in payload and c not in spec.meta]
-    sources = snapshots.select(*payload, *extra, "meta_hash", "meta_business_key_hash", "meta_insert_date")
-    if prior is not None and prior_runs:
-        # Only versions inside the first run's window can ever be a state again (the
-        # cutoff only grows), so older history never enters the shuffle.
-        live_prior = prior.where(F.col("meta_is_deleted") == 0)
-        first_cut = cutoff(runs[0], spec) if runs else None
-        if first_cut is not None and ev is not None:
-            live_prior = live_prior.where(F.col(ev) >= ts_lit(first_cut))
-        sources = sources.unionByName(
-            live_prior.select(*[c for c in sources.columns if c in live_prior.columns]),
-            allowMissingColumns=True)
-    src = sources.join(ords, F.col("meta_insert_date") == F.col("_run_ts")).drop("_run_ts", "meta_insert_date") \
-        .withColumnRenamed("_ord", "src_ord")
-    out_ts = ords.withColumnRenamed("_ord", "ord").withColumnRenamed("_run_ts", "meta_insert_date")
-    rows = decided.join(src, [key, "src_ord"]).join(out_ts, "ord")
-    cols = payload + extra + ["meta_insert_date", "meta_hash", "meta_business_key_hash", "meta_is_deleted"]
-    return rows.select(*cols)
+    extra = [c for c in rows.columns if c not in payload and c not in spec.meta and c != "source_date"]
+
+    def renamed(df: DataFrame) -> DataFrame:
+        return likely(df.withColumnRenamed("meta_insert_date", "source_date"), decided, key)
+
+    sources = renamed(rows).select(*payload, *extra, "meta_hash", "meta_business_key_hash", "source_date")
+    if prior is not None:
+        old = renamed(prior.where(F.col("meta_is_deleted") == 0))
+        sources = sources.unionByName(old.select(*[c for c in sources.columns if c in old.columns]), allowMissingColumns=True)
+    return decided.join(sources, key).select(
+        *payload, *extra, "meta_insert_date", "meta_hash", "meta_business_key_hash", "meta_is_deleted")
+
+
+def replay_delta(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | None = None,
+                 prior_runs: Iterable[dt.datetime] = (), spec: FeedSpec = POSTINGS,
+                 listed_keys: DataFrame | None = None) -> DataFrame:
+    """Log rows appended by applying the pulls ``runs`` in time order, equal to applying
+    ``snapshot_delta`` pull by pull.  Arguments as for ``decide``; ``snapshots`` also has the
+    payload columns."""
+    decided = decide(snapshots, runs, prior, prior_runs, spec, listed_keys).checkpoint()
+    return with_payload(decided, snapshots, prior, spec)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedledger.functions.timeparse import ts_lits
-from feedledger.operators.history import replay_delta
+from feedledger.operators.history import decide, with_payload
+from feedledger.operators.late import likely
 from feedledger.operators.validate import Validated, dedupe_per_pull, type_landed_postings
 from feedledger.sources import fs
 from feedledger.sources.log_store import LogStore
@@ -96,11 +97,15 @@ class FeedTables:
         loss of executors and lets later readers prune columns.  Each attempt has a folder of
         its own, so a new process can go on in the work folder of a stopped one."""
         if name not in self._materialized:
-            path = f"{self.work_dir}/{name}-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
-            self._materialized[name] = self.spark.read.schema(df.schema).parquet(path)
+            self._materialized[name] = self.store(df, name)
         return self._materialized[name]
 
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``materialize``, but anew each time."""
+        path = f"{self.work_dir}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _runs(self) -> DataFrame:
         """pull_id -> run time; one row per pull of the schedule, small by construction."""
         return F.broadcast(self.pulls.select("pull_id", F.col("pulled_at").alias("meta_insert_date")))
@@ -116,6 +121,23 @@ class FeedTables:
         rows = dedupe_per_pull(type_landed_postings(self._rows_of(pulls)).valid).join(self._runs(), "pull_id")
         return self.materialize("snapshots-" + hashlib.sha1(ids.encode()).hexdigest()[:16], rows)
 
+    def digests_of(self, pulls: list[Pull]) -> DataFrame:
+        """As ``snapshots_of``, but only what change detection compares: run time, posting,
+        publication date and digest.  No text leaves the task that reads it.  Of repeats in a
+        pull the greatest digest counts, as in ``dedupe_per_pull``."""
+        ids = ",".join(str(i) for i in sorted(p.pull_id for p in pulls))
+        best = F.max(F.struct("meta_hash", "publication_date")).alias("best")
+        rows = (type_landed_postings(self._rows_of(pulls)).valid.groupBy("pull_id", "job_id").agg(best)
+                .join(self._runs(), "pull_id").select("meta_insert_date", "job_id", "best.publication_date", "best.meta_hash"))
+        return self.materialize("digests-" + hashlib.sha1(ids.encode()).hexdigest()[:16], rows)
+
+    def rows_for(self, decided: DataFrame, pulls: list[Pull]) -> DataFrame:
+        """The typed rows of the pulls that ``decided`` copies, one per pull and posting."""
+        runs = self._runs().withColumnRenamed("meta_insert_date", "source_date")
+        wanted = decided.join(runs, "source_date").select("pull_id", F.col("job_id").alias("id"))
+        found = likely(self._rows_of(pulls), wanted, ["pull_id", "id"])
+        return dedupe_per_pull(type_landed_postings(found).valid).join(self._runs(), "pull_id")
+
     def listed_of(self, pulls: list[Pull]) -> DataFrame:
         """(meta_insert_date, job_id) of ids listed only in rows that failed validation."""
         return (type_landed_postings(self._rows_of(pulls)).rejects.where(F.col("id").isNotNull())
@@ -131,9 +153,8 @@ def replayed_log(t: FeedTables, pulls: list[Pull]) -> DataFrame:
     """The change log after applying ``pulls`` in order to an empty log (not stored)."""
     if not pulls:
         return t.spark.createDataFrame([], LOG_SCHEMA)
-    rows = replay_delta(t.snapshots_of(pulls), [p.pulled_at for p in pulls],
-                        listed_keys=t.listed_of(pulls), spec=t.spec)
-    return rows.select(*LOG_COLUMNS)
+    decided = t.store(decide(t.digests_of(pulls), [p.pulled_at for p in pulls], listed_keys=t.listed_of(pulls), spec=t.spec), "decided")
+    return with_payload(decided, t.rows_for(decided, pulls), spec=t.spec).select(*LOG_COLUMNS)
 
 
 def log_store(t: FeedTables, name: str = "dwh/jobs_base", schema: T.StructType = LOG_SCHEMA) -> LogStore:
@@ -145,21 +166,24 @@ def apply_to_store(t: FeedTables, store: LogStore, pulls: list[Pull], snapshots:
     """Apply the pulls the store has not completed, in order; returns the stored log.
 
     A missing log is empty; completed runs are skipped, so a retry appends nothing; a
-    pull older than the newest completed run is refused.  With ``runs_per_commit``, that many
+    pull older than the newest completed run is refused.  All runs are decided and their rows
+    fetched at once.  With ``runs_per_commit``, that many
     runs are marked complete at a time, and a stop loses no more than those."""
     todo = store.pending([p.pulled_at for p in pulls])
-    if todo:
-        chosen = [p for p in pulls if p.pulled_at in set(todo)]
-        snaps = snapshots if snapshots is not None else t.snapshots_of(chosen)
-        lst = listed if listed is not None else t.listed_of(chosen)
-    step = runs_per_commit or max(len(todo), 1)
+    if not todo:
+        return store.read()
+    chosen = [p for p in pulls if p.pulled_at in set(todo)]
+    prior_runs = store.completed_runs()
+    prior = store.read() if prior_runs else None
+    decided = t.store(decide(t.digests_of(chosen) if snapshots is None else snapshots, todo, prior, prior_runs, t.spec,
+                             t.listed_of(chosen) if listed is None else listed), "decided")
+    rows = t.rows_for(decided, chosen) if snapshots is None else snapshots
+    delta = with_payload(decided, rows, prior, t.spec).select(*[f.name for f in store.schema.fields])
+    step = runs_per_commit or len(todo)
+    if step < len(todo):
+        delta = t.store(delta, "delta")
     for runs in (todo[i:i + step] for i in range(0, len(todo), step)):
-        of_runs = F.col("meta_insert_date").isin(ts_lits(runs))
-        prior_runs = store.completed_runs()
-        prior = store.read() if prior_runs else None
-        delta = replay_delta(snaps.where(of_runs), runs, prior=prior, prior_runs=prior_runs,
-                             listed_keys=lst.where(of_runs), spec=t.spec)
-        store.append(delta.select(*[f.name for f in store.schema.fields]), runs)
+        store.append(delta.where(F.col("meta_insert_date").isin(ts_lits(runs))), runs)
     return store.read()
 
 
