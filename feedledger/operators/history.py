@@ -66,6 +66,25 @@ def comparison_state(log: DataFrame, run_ts: dt.datetime, spec: FeedSpec = POSTI
     return newest.where(F.col("meta_is_deleted") == 0)
 
 
+def compacted(log: DataFrame, run_ts: dt.datetime, spec: FeedSpec = POSTINGS, changed: DataFrame | None = None) -> DataFrame:
+    """The log rows that ``comparison_state`` can still return at ``run_ts`` or later.
+
+    A row is never again the newest inside the window once it is older than the lookback or a
+    newer row of its key has an event time at least as late; the cutoff only grows.  Mostly one row a key is
+    left.  With ``changed`` keys given, ``log`` was compacted before rows of those were added,
+    and only they are looked at again; all others stay in the task that reads them."""
+    rows = in_window(log, run_ts, spec)
+    again = rows if changed is None else likely(rows, changed, [spec.key])
+    newer = Window.partitionBy(spec.key).orderBy(F.desc("meta_insert_date"))
+    if cutoff(run_ts, spec) is None:
+        kept = again.withColumn("_newer", F.row_number().over(newer)).where("_newer = 1")
+    else:
+        latest = F.max(spec.event_time).over(newer.rowsBetween(Window.unboundedPreceding, -1))
+        kept = again.withColumn("_newer", latest).where(F.col("_newer").isNull() | (F.col("_newer") < F.col(spec.event_time)))
+    kept = kept.drop("_newer")
+    return kept if changed is None else kept.unionByName(likely(rows, changed, [spec.key], keep=False))
+
+
 def delta_keys(snapshot: DataFrame, log: DataFrame, run_ts: dt.datetime, spec: FeedSpec = POSTINGS,
                listed_keys: DataFrame | None = None) -> DataFrame:
     """Which rows one pull appends: the key and, for tombstones (``gone`` = 1), the load time of

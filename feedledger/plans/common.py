@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedledger.functions.timeparse import ts_lits
-from feedledger.operators.history import decide, with_payload
+from feedledger.operators.history import compacted, decide, snapshot_delta, with_payload
 from feedledger.operators.late import likely
 from feedledger.operators.validate import Validated, dedupe_per_pull, type_landed_postings
-from feedledger.sources import fs
-from feedledger.sources.log_store import LogStore
+from feedledger.sources import fs, published
+from feedledger.sources.log_store import LogStore, run_id
 from feedledger.sources.tables import Pull, pull_schedule, read_table
 from feedledger.spec import POSTINGS, FeedSpec
 
@@ -187,6 +187,32 @@ def apply_to_store(t: FeedTables, store: LogStore, pulls: list[Pull], snapshots:
     return store.read()
 
 
+def state_folder(store: LogStore, run_ts: dt.datetime) -> str:
+    return f"{store.root}_state/{run_id(run_ts)}"
+
+
+def compared_state(t: FeedTables, store: LogStore, run_ts: dt.datetime) -> DataFrame:
+    """The rows that a pull at ``run_ts`` can be compared with, as the newest completed run left
+    them; made from the log if that run left none."""
+    runs = store.completed_runs()
+    if not runs:
+        return store.read()
+    kept = published.open_table(t.spark, state_folder(store, runs[-1]))
+    if kept is not None and set(kept.columns) >= {f.name for f in store.schema.fields}:
+        return kept
+    return compacted(store.read(), run_ts, t.spec)
+
+
+def append_pull(t: FeedTables, store: LogStore, run_ts: dt.datetime, snapshot: DataFrame, listed: DataFrame | None) -> None:
+    """Compares one pull with the stored state, appends its delta to the log and leaves the state
+    for the next run.  Rows of earlier runs are not read from the log."""
+    state = compared_state(t, store, run_ts)
+    delta = snapshot_delta(snapshot, state, run_ts, t.spec, listed_keys=listed)
+    delta = t.store(delta.select(*[f.name for f in store.schema.fields]), "delta")
+    store.append(delta, [run_ts])
+    published.publish(compacted(state.unionByName(delta), run_ts, t.spec, changed=delta), state_folder(store, run_ts))
+
+
 #: Runs that a replay of the whole history marks complete at a time.
 RUNS_PER_COMMIT = 20
 

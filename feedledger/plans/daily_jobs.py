@@ -15,7 +15,7 @@ from feedledger.functions.timeparse import ts_lit
 from feedledger.operators import history, marts
 from feedledger.operators.validate import NULL_VARIANT_TYPES, dedupe_per_pull, type_records
 from feedledger.plans.common import (
-    LOG_COLUMNS, LOG_SCHEMA, FeedTables, apply_to_store, log_store, stored_log,
+    LOG_COLUMNS, LOG_SCHEMA, FeedTables, append_pull, apply_to_store, log_store, stored_log,
 )
 from feedledger.plans.ingest_jobs import load_raw_staging
 from feedledger.plans.marts_jobs import Warehouse, publish_table
@@ -84,9 +84,7 @@ def refresh(t: FeedTables, store: LogStore, pull: Pull, snapshot: DataFrame, lis
     if store.pending([pull.pulled_at]):
         if not force and snapshot.limit(1).count() == 0:
             raise EmptySnapshotError(f"pull {pull.pull_id} has no records; pass force=True to apply it")
-        delta = history.snapshot_delta(snapshot, store.read(), pull.pulled_at, t.spec,
-                                       listed_keys=listed.select("job_id"))
-        store.append(delta.select(*LOG_COLUMNS), [pull.pulled_at])
+        append_pull(t, store, pull.pulled_at, snapshot, listed.select("job_id"))
     wh = Warehouse(t, run_ts=pull.pulled_at, log=store.read())
     return {
         "jobs_base": wh.log,
@@ -113,7 +111,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, force: bool = False)
         raise ValueError("no pull newer than the loaded ones")
     catch_up(t, store, later[:-1], force=force)
     snaps, listed = file_snapshots(t, [newest])
-    snapshot = snaps.select(*[c for c in LOG_COLUMNS if c not in ("meta_insert_date", "meta_is_deleted")])
+    snapshot = t.store(snaps.select(*[c for c in LOG_COLUMNS if c not in ("meta_insert_date", "meta_is_deleted")]), "daily_snapshot")
     tables = refresh(t, store, newest, snapshot, listed, force=force)
     rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
