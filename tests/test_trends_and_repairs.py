@@ -142,3 +142,41 @@ def test_daily_runs_end_like_a_refresh(spark, folder):
     got = {r.table_name: r.row_count for r in runs if r.pull_id == last}
     assert got.pop("jobs_raw") > 0
     assert got == {r.table_name: r.row_count for r in daily_jobs.refresh_warehouse(spark, folder).collect()}
+
+
+def test_role_open_time(histories):
+    wh, found = histories
+    now = wh.run_ts
+    times, open_roles, ids = defaultdict(list), set(), defaultdict(set)
+    for job, rows in found.items():
+        for r, after in zip(rows, [*rows[1:], None]):
+            if not r.meta_is_deleted and r.company is not None and r.title is not None:
+                role = r.company, r.title
+                times[role].append((r.meta_insert_date, after.meta_insert_date if after else now))
+                ids[role].add(job)
+                if after is None:
+                    open_roles.add(role)
+    want = {}
+    for role, spans in times.items():
+        spells = []
+        for start, end in sorted(spans):
+            if spells and start <= spells[-1][1]:
+                spells[-1][1] = max(spells[-1][1], end)
+            else:
+                spells.append([start, end])
+        days = sum((end - start).total_seconds() for start, end in spells) / 86400
+        want[role] = (len(ids[role]), len(spells), spells[0][0], None if role in open_roles else spells[-1][1], pytest.approx(days))
+    got = {(r.company, r.title): tuple(r)[2:] for r in trend_jobs.advertised_spells(wh.versions, F.lit(str(now)).cast("timestamp_ntz")).collect()}
+    assert got == want and any(n > 1 for _, n, *_ in want.values())
+
+
+def test_fields_that_appear_change_and_vanish(spark):
+    # made-up records of three pulls, the second without any record
+    files = [(1, "a", "ndjson", '{"id": 1, "tags": ["x"]}\n{"id": 2.5, "tags": null, "é b": {}}\n{"id": \n[1]\n'), (2, "b", "envelope", "{"),
+             (3, "c", "envelope", '{"jobs": [{"id": "7", "new": true}, {"id": 8}, 5]}')]
+    df = spark.createDataFrame(files, "pull_id long, file_name string, file_format string, body string").withColumn("landed_at", F.current_timestamp())
+    got = {(r.pull_id, r.field, r.json_type): tuple(r)[3:] for r in trend_jobs.field_changes(trend_jobs.file_records(df)).collect()}
+    assert got == {
+        (1, "id", "number"): (2, None, 2), (1, "tags", "array"): (1, None, 2), (1, "tags", "null"): (1, None, 2), (1, "é b", "object"): (1, None, 2),
+        (3, "id", "number"): (1, 2, 2), (3, "id", "string"): (1, 0, 2), (3, "new", "boolean"): (1, 0, 2),
+        (3, "tags", "array"): (0, 1, 2), (3, "tags", "null"): (0, 1, 2), (3, "é b", "object"): (0, 1, 2)}
