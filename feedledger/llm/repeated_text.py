@@ -14,7 +14,9 @@ same text or another.  Comparing all suffixes of the corpus is not needed for th
    bytes are repeats once their bytes have been compared, too.
 
 An anchor that very many different stretches share is sorted in slices, each with the longer
-string that all its windows have in common as its key.  Null texts are empty.
+string that all its windows have in common as its key.  Where too many slices have one key even so,
+Spark counts their windows instead.  Null texts are empty; long ones are cut into stretches as all
+others are.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedledger.llm.batches import pieces, utf8
@@ -36,6 +38,8 @@ CHOICE = LENGTH - ANCHOR + 1
 MANY, SLICE = 2000, 25
 #: Stretches sorted together.
 TOGETHER = 3000
+#: Keys, of eight bytes each, that are sent to all executors.
+BROADCAST_KEYS = 500_000
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -157,6 +161,33 @@ def repeats_in(table: pa.Table) -> pa.Table:
                      "start": (table.column("start").to_numpy()[row[begin]] + step[begin]).astype(np.int32), "n": (end - begin + 1).astype(np.int32)})
 
 
+def split_by_key(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``parts`` whose key at most ``MANY`` have, which a task can sort, and all others."""
+    keys = parts.groupBy("key").count().where(F.col("count") > MANY).select("key").checkpoint()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return parts.join(keys, "key", "left_anti"), parts.join(keys, "key", "left_semi")
+
+
+def counted_repeats(parts: DataFrame) -> DataFrame:
+    """As ``repeats_in``, for keys that any number of ``parts`` may have: a passage quoted in
+    ever new surroundings.  Inside the passage the parts are equal and repeated as a whole.  At
+    its edges they differ, and their single windows are counted, one part standing for all equal
+    ones.  SHA-256 stands for the bytes, so tasks neither hold nor compare the parts of a key."""
+    def digest(part: Column) -> Column:
+        return F.unhex(F.sha2(part, 256)).alias("content")
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        twice = rows.groupBy("content").count().where("count > 1").select("content").checkpoint()
+        return rows.join(twice, "content", "left_semi").select("ref", "start", "n")
+
+    parts = parts.select("ref", "start", "n", "bytes", digest(F.col("bytes")))
+    windows = (parts.dropDuplicates(["content"]).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+               .select("ref", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("n"),
+                       digest(F.substring("bytes", F.col("step") + 1, F.lit(LENGTH)))).checkpoint())
+    return repeated(parts.drop("bytes")).unionAll(repeated(windows))
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(ref, start, n): runs of window starts of ``docs`` (ref, text) that are repeated."""
     of_anchor, of_stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "a", "b")
@@ -176,8 +207,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                      (F.least(F.col("x.n") - 1, F.col("x.lead") - near) - F.col("skip") + 1).cast("int").alias("n"),
                      F.xxhash64("slice", F.substring("text", (F.col("x.start") + F.col("x.lead") - near + 1).cast("int"), (LENGTH + 1 - F.col("width")).cast("int"))).alias("key"), "text")
              .withColumn("bytes", F.substring("text", F.col("start") + 1, F.col("n") + LENGTH - 1)).drop("text").checkpoint())
+    few, many = split_by_key(parts)
     bucket = F.pmod("key", F.lit(1 + parts.count() // TOGETHER))
-    return whole.unionAll(parts.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(repeats_in, "ref long, start int, n int"))
+    compared = few.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(repeats_in, "ref long, start int, n int")
+    return whole.unionAll(compared).unionAll(counted_repeats(many))
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:

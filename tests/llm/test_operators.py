@@ -98,7 +98,7 @@ def test_prefix_leaves_room_for_every_linked_set():
     assert ngram_join.may_miss(500) <= ngram_join.rare_ones(1000, 250) <= 200
 
 
-def test_repeated_passages_are_removed(documents):
+def assert_repeats_are_removed(documents):
     original = {i: t.encode() for i, t in texts(documents).items()}
     windows = Counter(t[i:i + 400] for t in original.values() for i in range(len(t) - 399))
     for r in repeated_text.removal_digests(documents).collect():
@@ -110,6 +110,28 @@ def test_repeated_passages_are_removed(documents):
         assert (r.n_removed, r.kept_sha256) == (removed.sum(), sha256(bytes(b for b, x in zip(text, removed) if not x)).hexdigest())
 
 
+def test_repeated_passages_are_removed(documents):
+    assert_repeats_are_removed(documents)
+
+
+def test_passage_quoted_everywhere_is_counted_outside_of_tasks(spark, monkeypatch):
+    # made-up texts that quote one passage, each between words of its own; some twice
+    rng = np.random.default_rng(5)
+    passage, *own = ("".join(rng.choice(list("abcdefgh "), n)) for n in (900, *rng.integers(150, 500, 60)))
+    quotes = [(i, own[i] + passage + own[i + 30] + passage[:500 + i] * (i % 7 == 0)) for i in range(30)]
+    largest, split = [], repeated_text.split_by_key
+
+    def watched(parts):
+        few, many = split(parts)
+        largest.append((few.groupBy("key").count().agg(F.max("count")).first()[0] or 0, many.count()))
+        return few, many
+
+    monkeypatch.setattr(repeated_text, "MANY", 6)
+    monkeypatch.setattr(repeated_text, "split_by_key", watched)
+    assert_repeats_are_removed(spark.createDataFrame(quotes, "doc_id long, text string"))
+    assert largest[0][0] <= 6 < largest[0][1]
+
+
 def test_reworded_questions_are_found_if_their_values_are_consistent(spark):
     # made-up questions
     question = "A train leaves {a} at {n} km per hour and meets another train near Salem. How far did it go at {m} km per hour?"
