@@ -24,11 +24,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedledger.functions.timeparse import day_number, midnight_minus_days, ts_lit
+from feedledger.functions.timeparse import day_number, midnight_minus_days, ts_lit, ts_lits
 from feedledger.operators.late import likely
 from feedledger.spec import POSTINGS, FeedSpec
 
@@ -157,48 +156,41 @@ def scd2_versions(log: DataFrame, spec: FeedSpec = POSTINGS) -> DataFrame:
 # Many pulls in one pass
 # ---------------------------------------------------------------------------
 
-def _runs_frame(spark: SparkSession, runs: list[dt.datetime]) -> DataFrame:
-    """Run time -> ordinal.  One row per run of the schedule: small by construction."""
-    schema = T.StructType([T.StructField("_run_ts", T.TimestampNTZType()),
-                           T.StructField("_ord", T.IntegerType())])
-    return F.broadcast(spark.createDataFrame([(r, i) for i, r in enumerate(runs)], schema))
+_LOG_ROW = "struct<run:timestamp_ntz,pub:int,hash:string,del:int,src:timestamp_ntz>"
+_OUT_ROW = "struct<run:timestamp_ntz,del:int,src:timestamp_ntz>"
 
 
-_LOG_ROW = "struct<ord:int,pub:int,hash:string,del:int,src:int>"
-_OUT_ROW = "struct<ord:int,del:int,src:int>"
-
-
-def _fold(batch: list[tuple[int, int | None]]) -> F.Column:
+def _fold(batch: list[tuple[dt.datetime, int | None]]) -> F.Column:
     """Per-key state machine over the batch runs, as one JVM-side ``aggregate``.
 
-    Input columns of the per-key row: ``snaps`` map<run ordinal, (pub day, digest)> of the
-    key's in-batch snapshot rows; ``listed`` the ordinals where it was listed only in
-    rejected rows; ``prior`` its earlier log rows (ordinal, pub day, digest, deleted,
-    source ordinal) in time order; ``start``, ``last_event`` and ``max_pub`` bound the runs
+    Input columns of the per-key row: ``snaps`` map<run time, (pub day, digest)> of the
+    key's in-batch snapshot rows; ``listed`` the runs in which it was listed only in
+    rejected rows; ``prior`` its earlier log rows (load time, pub day, digest, deleted,
+    load time of the source) in time order; ``start``, ``last_event`` and ``max_pub`` bound the runs
     worth visiting.  The accumulator holds the key's log so far and the rows appended.
     For each run: the state is the newest log row inside the window unless it is a
     tombstone; an in-window snapshot row with no state or another digest is a version; a
     live state with no snapshot row (and not listed in rejected rows) is a tombstone that
     copies the state row's values (its source).
     """
-    runs = F.array(*[F.struct(F.lit(o).cast("int").alias("ord"), F.lit(c).cast("int").alias("cut"))
-                     for o, c in batch])
+    runs = F.array(*[F.struct(ts_lit(r).alias("run"), F.lit(c).cast("int").alias("cut"))
+                     for r, c in batch])
     # The lookback cutoff only grows, so once it passes the newest publication day of a
     # key with no further events, nothing can change for that key any more.
-    visit = F.filter(runs, lambda b: (b.ord >= F.col("start")) & (
-        (b.ord <= F.col("last_event")) | b.cut.isNull() | F.coalesce(b.cut <= F.col("max_pub"), F.lit(False))))
+    visit = F.filter(runs, lambda b: (b.run >= F.col("start")) & (
+        (b.run <= F.col("last_event")) | b.cut.isNull() | F.coalesce(b.cut <= F.col("max_pub"), F.lit(False))))
     init = F.struct(F.col("prior").alias("log"), F.array().cast(f"array<{_OUT_ROW}>").alias("out"))
 
     def decide(acc, b, state, snap):
         live = state.isNotNull() & (state["del"] == 0)
         snap_in = F.coalesce(snap.isNotNull() & (b.cut.isNull() | (snap.pub >= b.cut)), F.lit(False))
         version = snap_in & (~live | (state.hash != snap.hash))
-        tomb = ~snap_in & live & ~F.array_contains(F.col("listed"), b.ord)
-        src = F.when(version, b.ord).otherwise(state.src)
-        row = F.struct(b.ord.alias("ord"), F.when(version, snap.pub).otherwise(state.pub).alias("pub"),
+        tomb = ~snap_in & live & ~F.array_contains(F.col("listed"), b.run)
+        src = F.when(version, b.run).otherwise(state.src)
+        row = F.struct(b.run.alias("run"), F.when(version, snap.pub).otherwise(state.pub).alias("pub"),
                        F.when(version, snap.hash).otherwise(state.hash).alias("hash"),
                        F.when(version, 0).otherwise(1).alias("del"), src.alias("src")).cast(_LOG_ROW)
-        out = F.struct(b.ord.alias("ord"), F.when(version, 0).otherwise(1).alias("del"),
+        out = F.struct(b.run.alias("run"), F.when(version, 0).otherwise(1).alias("del"),
                        src.alias("src")).cast(_OUT_ROW)
         changed = version | tomb
         return F.struct(F.when(changed, F.array_append(acc.log, row)).otherwise(acc.log).alias("log"),
@@ -208,7 +200,7 @@ def _fold(batch: list[tuple[int, int | None]]) -> F.Column:
         # Bind the state row and the snapshot row once per run (a one-element transform is
         # a local variable for higher-order functions), then decide.
         state = F.try_element_at(F.filter(acc.log, lambda r: b.cut.isNull() | (r.pub >= b.cut)), F.lit(-1))
-        snap = F.try_element_at(F.col("snaps"), b.ord)
+        snap = F.try_element_at(F.col("snaps"), b.run)
         bound = F.array(F.struct(state.alias("state"), snap.alias("snap")))
         return F.transform(bound, lambda v: decide(acc, b, v.state, v.snap))[0]
 
@@ -224,29 +216,24 @@ def decide(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | Non
 
     snapshots: one row per (meta_insert_date, key), with meta_insert_date set to the pull's run
         time; of its other columns only event time and digest are read.
-    prior: log rows of earlier completed runs (``prior_runs`` lists their run times).
+    prior: log rows of earlier completed runs (``prior_runs`` lists their run times); a run may
+        have rows of many load times.
     listed_keys: (meta_insert_date, key) of keys listed only in rows that failed validation.
     """
-    spark = snapshots.sparkSession
     runs = sorted(runs)
-    prior_runs = sorted(set(prior_runs))
-    if prior_runs and runs and runs[0] <= prior_runs[-1]:
+    if runs[0] <= max(prior_runs, default=dt.datetime.min):
         raise ValueError("runs must come after every prior run")
-    all_runs = prior_runs + runs
-    ords = _runs_frame(spark, all_runs)
-    base = len(prior_runs)
-    batch = []
-    for i, r in enumerate(runs):
-        c = cutoff(r, spec)
-        batch.append((base + i, None if c is None else (c.date() - EPOCH).days))
+    cuts = [cutoff(r, spec) for r in runs]
+    batch = [(r, None if c is None else (c.date() - EPOCH).days) for r, c in zip(runs, cuts)]
     key = spec.key
     ev = spec.event_time
     pub_day = day_number(F.col(ev)) if ev else F.lit(None).cast("int")
 
     def narrow(df: DataFrame, kind: str, with_payload: bool) -> DataFrame:
-        df = df.join(ords, F.col("meta_insert_date") == F.col("_run_ts"))
+        if kind != "L":
+            df = df.where(F.col("meta_insert_date").isin(ts_lits(runs)))
         return df.select(
-            F.col(key), F.lit(kind).alias("kind"), F.col("_ord").alias("ord"),
+            F.col(key), F.lit(kind).alias("kind"), F.col("meta_insert_date").alias("run"),
             (pub_day if with_payload else F.lit(None).cast("int")).alias("pub_day"),
             (F.col("meta_hash") if with_payload else F.lit(None).cast("string")).alias("hash"),
             (F.col("meta_is_deleted") if kind == "L" else F.lit(0)).cast("int").alias("deleted"),
@@ -255,9 +242,8 @@ def decide(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | Non
     parts = [narrow(snapshots, "S", True)]
     if listed_keys is not None:
         parts.append(narrow(listed_keys, "R", False))
-    if prior is not None and prior_runs:
-        first_cut = cutoff(runs[0], spec) if runs else None
-        live = prior if first_cut is None or ev is None else prior.where(F.col(ev) >= ts_lit(first_cut))
+    if prior is not None:
+        live = prior if cuts[0] is None or ev is None else prior.where(F.col(ev) >= ts_lit(cuts[0]))
         parts.append(narrow(live, "L", True))
     events = parts[0]
     for p in parts[1:]:
@@ -266,26 +252,19 @@ def decide(snapshots: DataFrame, runs: list[dt.datetime], prior: DataFrame | Non
     is_s = F.col("kind") == "S"
     is_l = F.col("kind") == "L"
     per_key = events.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.when(is_s, F.struct("ord", F.struct("pub_day", "hash")))))
-        .cast("map<int,struct<pub:int,hash:string>>").alias("snaps"),
-        F.collect_set(F.when(F.col("kind") == "R", F.col("ord"))).alias("listed"),
+        F.map_from_entries(F.collect_list(F.when(is_s, F.struct("run", F.struct("pub_day", "hash")))))
+        .cast("map<timestamp_ntz,struct<pub:int,hash:string>>").alias("snaps"),
+        F.collect_set(F.when(F.col("kind") == "R", F.col("run"))).alias("listed"),
         F.array_sort(F.collect_list(F.when(is_l, F.struct(
-            "ord", "pub_day", "hash", "deleted", F.col("ord").alias("src"))))).cast(f"array<{_LOG_ROW}>").alias("prior"),
-        F.min(F.when(~is_l, F.col("ord"))).alias("first_event"),
-        F.max(F.when(~is_l, F.col("ord"))).alias("last_event"),
+            "run", "pub_day", "hash", "deleted", F.col("run").alias("src"))))).cast(f"array<{_LOG_ROW}>").alias("prior"),
+        F.min(F.when(~is_l, F.col("run"))).alias("first_event"),
+        F.max(F.when(~is_l, F.col("run"))).alias("last_event"),
         F.max(F.when(is_l | is_s, F.col("pub_day"))).alias("max_pub"),
     )
-    first_batch = base
-    start = F.when(F.size("prior") > 0, F.lit(first_batch)).otherwise(F.col("first_event"))
-    decided = (per_key.withColumn("start", start)
-               .select(key, F.explode(_fold(batch)).alias("d"))
-               .select(key, F.col("d.ord").alias("ord"), F.col("d.del").alias("meta_is_deleted"),
-                       F.col("d.src").alias("src_ord")))
-
-    dates = ords.select(F.col("_ord").alias("ord"), F.col("_run_ts").alias("meta_insert_date"))
-    sources = ords.select(F.col("_ord").alias("src_ord"), F.col("_run_ts").alias("source_date"))
-    return (decided.join(dates, "ord").join(sources, "src_ord")
-            .select(key, "meta_insert_date", "meta_is_deleted", "source_date"))
+    start = F.when(F.size("prior") > 0, ts_lit(runs[0])).otherwise(F.col("first_event"))
+    return (per_key.withColumn("start", start).select(key, F.explode(_fold(batch)).alias("d"))
+            .select(key, F.col("d.run").alias("meta_insert_date"), F.col("d.del").alias("meta_is_deleted"),
+                    F.col("d.src").alias("source_date")))
 
 
 def with_payload(decided: DataFrame, rows: DataFrame, prior: DataFrame | None = None, spec: FeedSpec = POSTINGS) -> DataFrame:

@@ -76,6 +76,7 @@ def backfill_legacy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         loads.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("meta_hash")))
         .withColumn("meta_insert_date", F.col("ingested_at")).withColumn("meta_is_deleted", F.lit(0)).select(*LOG_COLUMNS)))
     store = log_store(t)
-    runs = [r[0] for r in versions.select("meta_insert_date").distinct().collect()]  # one a load
-    store.append(versions, store.pending(runs))
+    newest = versions.agg(F.max("meta_insert_date")).first()[0]
+    if newest is not None:
+        store.append(versions, [newest], one_run=True)
     return apply_to_store(t, store, t.loaded_pulls).select(*LOG_COLUMNS)

@@ -82,8 +82,9 @@ class LogStore:
             todo.append(r)
         return todo
 
-    def append(self, rows: DataFrame, runs: list[dt.datetime]) -> None:
-        """Publish the rows of ``runs`` (each row's meta_insert_date names its run).
+    def append(self, rows: DataFrame, runs: list[dt.datetime], one_run: bool = False) -> None:
+        """Publish the rows of ``runs`` (each row's meta_insert_date names its run).  With
+        ``one_run``, all rows belong to the only run given, whatever their load times are.
 
         Rows are written once, partitioned by run, into a fresh attempt folder; then one
         manifest naming every run and its folder is published in a single small write, so
@@ -99,10 +100,10 @@ class LogStore:
         if todo != runs:
             raise StaleRunError("append() takes only pending runs; call pending() first")
         attempt = f"{self.root}/attempts/{uuid.uuid4().hex}"
-        fmt = "yyyyMMddHHmmssSSSSSS"
+        run_of_row = F.lit(run_id(runs[0])) if one_run else F.date_format("meta_insert_date", "yyyyMMddHHmmssSSSSSS")
         key = self.schema.fields[0].name
         out = rows.select(*[f.name for f in self.schema.fields]).withColumn(
-            "run_id", F.date_format("meta_insert_date", fmt)).repartitionByRange("run_id", key)
+            "run_id", run_of_row).repartitionByRange("run_id", key)
         if self.cluster_by:
             # Files ordered by event time: the lookback filter then skips whole row groups.
             out = out.sortWithinPartitions("run_id", self.cluster_by)

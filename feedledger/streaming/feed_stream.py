@@ -11,6 +11,7 @@ checkpointed streaming aggregation turns into daily counts.
 from __future__ import annotations
 
 import warnings
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,28 +51,29 @@ class FeedStream:
 
     # -- applying complete pulls ------------------------------------------
     def _mark_ready(self, batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("loaded")).select("pull_id", "snapshot_date", "pulled_at").write.mode(
+        batch.where(F.col("loaded")).select("pull_id", "snapshot_date", "pulled_at", (F.col("status") == "failed").alias("failed")).write.mode(
             "overwrite").parquet(f"{self.root}/ready/batch={batch_id}")
 
-    def ready_pulls(self) -> list[Pull]:
-        """Marked pulls that the log has not completed, in order."""
+    def ready_pulls(self) -> dict[Pull, bool]:
+        """Marked pulls that the log has not completed, in order, and whether each one failed."""
         if not fs.list_names(self.spark, f"{self.root}/ready"):
-            return []
-        rows = (self.spark.read.schema("pull_id bigint, snapshot_date date, pulled_at timestamp_ntz")
-                .parquet(f"{self.root}/ready").select("pull_id", "snapshot_date", "pulled_at").distinct().orderBy("pulled_at").collect())
+            return {}
+        rows = (self.spark.read.schema("pull_id bigint, snapshot_date date, pulled_at timestamp_ntz, failed boolean")
+                .parquet(f"{self.root}/ready").select("pull_id", "snapshot_date", "pulled_at", "failed").distinct().orderBy("pulled_at").collect())
         done = set(self.store.completed_runs())
-        return [Pull(*r) for r in rows if r.pulled_at not in done]
+        return {Pull(*r[:3]): bool(r.failed) for r in rows if r.pulled_at not in done}
 
-    def apply(self, pulls: list[Pull]) -> None:
-        """Apply those of the pulls that have staged rows.  One whose rows came after a newer
-        pull was applied is reported once and left out."""
+    def apply(self, ready: dict[Pull, bool]) -> None:
+        """Apply the pulls in order, up to the first one without staged rows: it and all newer
+        ones wait for the rows.  Failed pulls may have none and hold nothing back.  A pull that was marked only after a newer one had been applied
+        is reported once and left out."""
         done = self.store.completed_runs()
-        rows = self.staged().where(F.col("pull_id").isin([p.pull_id for p in pulls]))
+        rows = self.staged().where(F.col("pull_id").isin([p.pull_id for p in ready]))
         listed = {r.pull_id for r in rows.select("pull_id").distinct().collect()}
-        with_rows = [p for p in pulls if p.pull_id in listed]
-        late = [p for p in with_rows if done and p.pulled_at < done[-1]]
+        due = [p for p, failed in ready.items() if p.pull_id in listed or not failed]
+        late = [p for p in due if done and p.pulled_at < done[-1]]
         self._report_late(late)
-        pulls = [p for p in with_rows if p not in late]
+        pulls = list(takewhile(lambda p: p.pull_id in listed, (p for p in due if p not in late)))
         if pulls:
             typed = type_landed_postings(rows)
             runs = F.broadcast(self.spark.createDataFrame([(p.pull_id, p.pulled_at) for p in pulls],
@@ -85,7 +87,7 @@ class FeedStream:
         known = fs.list_names(self.spark, f"{self.root}/late_pulls")
         for p in pulls:
             if str(p.pull_id) not in known:
-                warnings.warn(f"the rows of pull {p.pull_id} came after a newer pull was applied; it is left out")
+                warnings.warn(f"pull {p.pull_id} was marked after a newer pull had been applied; it is left out")
                 fs.write_text(self.spark, f"{self.root}/late_pulls/{p.pull_id}", str(p.pulled_at))
 
     def write_changes(self) -> None:

@@ -1,10 +1,13 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedledger.operators import history
 from feedledger.plans.common import LOG_SCHEMA
+from feedledger.sources import published
 from feedledger.sources.log_store import LogStore, StaleRunError
 from tests.helpers import as_set, log_rows, posting, snapshot, stamp
 
@@ -49,3 +52,24 @@ def test_empty_run_is_marked_complete(spark, scratch):
     store.append(_delta(spark, store, R2, [posting(1)]), [R2])
     assert store.completed_runs() == [R1, R2]
     assert store.read().count() == 1
+
+
+def test_one_run_can_hold_rows_of_many_load_times(spark, scratch):
+    schema = T.StructType([T.StructField("job_id", T.LongType()), T.StructField("meta_insert_date", T.TimestampNTZType())])
+    store = LogStore(spark, f"{scratch}/log", schema)
+    times = [dt.datetime(2024, 1, day) for day in range(1, 20)]
+    store.append(spark.createDataFrame(list(enumerate(times)), schema), times[-1:], one_run=True)
+    assert store.completed_runs() == store.runs_with_rows() == times[-1:]
+    assert sorted(r.meta_insert_date for r in store.read().collect()) == times
+
+
+def test_rows_added_to_a_published_table_leave_open_readers_alone(spark, scratch):
+    base = f"{scratch}/numbers"
+    published.publish(spark.range(5), base)
+    before = published.open_table(spark, base)
+    folder = os.path.dirname(before.inputFiles()[0].removeprefix("file:"))
+    files = sorted(os.listdir(folder))
+    assert published.extend(spark.range(5, 8), base).count() == 8 == published.open_table(spark, base).count()
+    assert sorted(os.listdir(folder)) == files and before.count() == 5
+    published.publish(spark.range(2), base)
+    assert published.open_table(spark, base).count() == 2

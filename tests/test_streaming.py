@@ -52,6 +52,20 @@ def test_half_landed_pull_waits_and_a_stop_loses_no_changes(spark, data_root, sc
     assert as_set(again.daily_counts()) == as_set(dashboards.changes_by_day(spark, folder))
 
 
+def test_newer_pulls_wait_for_the_rows_of_an_older_one(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = pq.read_table(f"{folder}/postings_landed.parquet")
+    t = FeedTables(spark, folder)
+    missing = pc.equal(rows["pull_id"], t.loaded_pulls[3].pull_id)
+    pq.write_table(rows.filter(pc.invert(missing)), f"{scratch}/postings_landed.parquet")
+    pq.write_table(pq.read_table(f"{folder}/feed_pulls.parquet"), f"{scratch}/feed_pulls.parquet")
+    s = FeedStream(FeedTables(spark, scratch), f"{t.work_dir}/stream")
+    s.run(scratch)
+    assert s.store.completed_runs() == [p.pulled_at for p in t.loaded_pulls[:3]]
+    pq.write_table(rows.filter(missing), f"{scratch}/postings_landed-2.parquet")
+    assert as_set(s.run(scratch)) == as_set(history_jobs.replay_history(spark, folder))
+
+
 def test_file_stream_equals_batch_in_small_batches(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     got = ingest_files_stream(spark, folder, scratch, max_files=1)

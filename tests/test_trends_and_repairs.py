@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedledger.operators import history
 from feedledger.plans import daily_jobs, dashboards, repair_jobs, trend_jobs
-from feedledger.plans.common import LOG_COLUMNS, FeedTables, replayed_log, stored_log
+from feedledger.plans.common import LOG_COLUMNS, LOG_SCHEMA, FeedTables, replayed_log, stored_log
 from feedledger.plans.marts_jobs import Warehouse
 from feedledger.plans.predict_jobs import closure_examples
 from tests.helpers import as_set, empty_log, posting, snapshot
@@ -131,9 +131,12 @@ def test_backfilled_history_starts_with_versions_only(spark, folder):
     early = {k: [r for r in rows if r.meta_insert_date < first] for k, rows in found.items()}
     assert any(early.values()) and not any(r.meta_is_deleted for rows in early.values() for r in rows)
     assert all(a.meta_hash != b.meta_hash for rows in early.values() for a, b in zip(rows, rows[1:]))
-    # a posting's state after the last pull does not depend on what came before the first one
-    current = {r.job_id for r in history.current_state(stored_log(t)).collect()}
-    assert {k for k, rows in found.items() if not rows[-1].meta_is_deleted} >= current
+    # the pulls after it give the same as when they are applied one by one
+    log = spark.createDataFrame([r for rows in early.values() for r in rows], LOG_SCHEMA)
+    for p in t.loaded_pulls:
+        delta = history.snapshot_delta(t.snapshot_rows(p), log, p.pulled_at, listed_keys=t.listed_of([p]).select("job_id"))
+        log = spark.createDataFrame(log.unionByName(delta.select(*LOG_COLUMNS)).collect(), LOG_SCHEMA)
+    assert as_set(log) == as_set(spark.createDataFrame([r for rows in found.values() for r in rows], LOG_SCHEMA))
 
 
 def test_daily_runs_end_like_a_refresh(spark, folder):
