@@ -25,6 +25,7 @@ from feedledger.sources.tables import Pull
 from feedledger.streaming.sources import run_until_caught_up, table_stream
 
 CHANGE_SCHEMA = "job_id bigint, meta_insert_date timestamp_ntz, kind string"
+COUNTS_SCHEMA = "day date, new bigint, updated bigint, deleted bigint"
 
 
 class FeedStream:
@@ -125,7 +126,10 @@ class FeedStream:
         return self.store.read().select(*LOG_COLUMNS)
 
     def daily_counts(self) -> DataFrame:
-        """Checkpointed streaming aggregation of the change feed into per-day counts."""
+        """Checkpointed streaming aggregation of the change feed into per-day counts; no rows
+        before the first pull has been applied."""
+        if not fs.exists(self.spark, f"{self.root}/changes"):
+            return self.spark.createDataFrame([], COUNTS_SCHEMA)
         changes = (self.spark.readStream.format("parquet").schema(CHANGE_SCHEMA + ", run string")
                    .load(f"{self.root}/changes"))
         counts = changes.groupBy(F.to_date("meta_insert_date").alias("day")).agg(

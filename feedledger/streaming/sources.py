@@ -8,14 +8,14 @@ from feedledger.sources.tables import read_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of table ``name`` landing in ``folder`` (files named
-    ``<name>.parquet`` or ``<name>*.parquet``), with the table's declared schema."""
+    """A stream of the Parquet files of table ``name`` landing in ``folder``, with the table's
+    declared schema.  ``<name>.parquet`` and any further ``<name>*.parquet`` are each a file or a
+    folder of files; new files in such a folder belong to the stream, too."""
     schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_caught_up(stream_writer) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedledger.plans import dashboards, history_jobs, ingest_jobs
 from feedledger.plans.common import FeedTables
-from feedledger.streaming.feed_stream import FeedStream
+from feedledger.streaming.feed_stream import FeedStream, stream_changes_by_day
 from feedledger.streaming.files_stream import ingest_files_stream, postings_per_publication_day_stream
 from tests.helpers import as_set
 
@@ -28,6 +28,32 @@ def test_stream_log_equals_batch_and_restart_applies_nothing(spark, data_root):
     assert counts == as_set(dashboards.changes_by_day(spark, folder))
 
 
+def as_folders(folder, scratch, *names):
+    """The tables again, each as a folder of two files."""
+    for name in names:
+        table = pq.read_table(f"{folder}/{name}.parquet")
+        half = table.num_rows // 2
+        os.makedirs(f"{scratch}/{name}.parquet")
+        pq.write_table(table.slice(0, half), f"{scratch}/{name}.parquet/part-0.parquet")
+        pq.write_table(table.slice(half), f"{scratch}/{name}.parquet/part-1.parquet")
+    return scratch
+
+
+def test_changes_are_counted_from_tables_that_are_folders(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    got = stream_changes_by_day(spark, as_folders(folder, scratch, "feed_pulls", "postings_landed"))
+    assert as_set(got) == as_set(dashboards.changes_by_day(spark, folder))
+
+
+def test_no_changes_before_the_first_loaded_pull(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    marks = pq.read_table(f"{folder}/feed_pulls.parquet")
+    pq.write_table(marks.filter(pc.invert(marks["loaded"])), f"{scratch}/feed_pulls.parquet")
+    pq.write_table(pq.read_table(f"{folder}/postings_landed.parquet"), f"{scratch}/postings_landed.parquet")
+    got = stream_changes_by_day(spark, scratch)
+    assert got.columns == ["day", "new", "updated", "deleted"] and got.collect() == []
+
+
 def test_half_landed_pull_waits_and_a_stop_loses_no_changes(spark, data_root, scratch, monkeypatch):
     """Rows of one pull come in two files, its marker after both; the first run stops once the
     log is written."""
