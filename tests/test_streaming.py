@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedledger.plans import dashboards, history_jobs, ingest_jobs
 from feedledger.plans.common import FeedTables
 from feedledger.streaming.feed_stream import FeedStream, stream_changes_by_day
-from feedledger.streaming.files_stream import ingest_files_stream, postings_per_publication_day_stream
+from feedledger.streaming.files_stream import (
+    ingest_files_stream, postings_per_publication_day_stream, stream_feed_files_ingest,
+)
 from tests.helpers import as_set
 
 
@@ -101,6 +103,13 @@ def test_file_stream_equals_batch_in_small_batches(spark, data_root, scratch):
     assert again.count() == want.count()
 
 
+def test_landed_files_are_read_from_a_table_that_is_a_folder(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    got = stream_feed_files_ingest(spark, as_folders(folder, scratch, "feed_files"))
+    want = ingest_jobs.ingest_feed_files(spark, folder)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_publication_day_stream_counts_late_rows(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     got = {r.day: r.n_postings for r in postings_per_publication_day_stream(spark, folder, scratch).collect()}
