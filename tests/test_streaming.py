@@ -12,6 +12,7 @@ from feedledger.plans.common import FeedTables
 from feedledger.streaming.feed_stream import FeedStream, stream_changes_by_day
 from feedledger.streaming.files_stream import (
     ingest_files_stream, postings_per_publication_day_stream, stream_feed_files_ingest,
+    stream_postings_per_publication_day,
 )
 from tests.helpers import as_set
 
@@ -118,3 +119,9 @@ def test_publication_day_stream_counts_late_rows(spark, data_root, scratch):
             .groupBy(F.to_date("publication_date").alias("day"))
             .agg(F.count_distinct("job_id").alias("n")).collect()}
     assert got == want
+
+
+def test_publication_days_are_counted_from_a_table_that_is_a_folder(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    got = stream_postings_per_publication_day(spark, as_folders(folder, scratch, "postings_landed"))
+    assert as_set(got) == as_set(stream_postings_per_publication_day(spark, folder))
