@@ -1,11 +1,15 @@
 """Corpus operators against brute force, on small made-up documents."""
 
+import gc
 import os
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +36,22 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(documents):
         assert r.token_ids == library.encode_ordinary(r.text or "") and bytes(r.decoded).decode() == (r.text or "")
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_byte_bpe_keeps_no_pretokens_after_a_task():
+    ranks = SimpleNamespace(value=byte_bpe.read_ranks(rank_path()))
+    byte_bpe._ids_of(ranks)(pa.array(["the vocabulary is read once"]))
+    tracemalloc.start()
+    try:
+        of_a_task = byte_bpe._ids_of(ranks)
+        of_a_task(pa.array([" ".join(f"w{chr(97 + i % 26) * (1 + i // 26)}" for i in range(2000))]))
+        held = tracemalloc.get_traced_memory()[0]
+        del of_a_task
+        gc.collect()
+        assert tracemalloc.get_traced_memory()[0] < held / 10
+    finally:
+        tracemalloc.stop()
+
+
 def test_shared_lines_are_dropped_everywhere(documents):
     original = texts(documents)
     keys = {i: [line.strip(" \t\n\x0b\f\r").lower() for line in t.split("\n")] for i, t in original.items()}
