@@ -111,6 +111,16 @@ def test_landed_files_are_read_from_a_table_that_is_a_folder(spark, data_root, s
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_landed_files_are_read_from_a_partitioned_table(spark, scratch):
+    # Files and postings are made up for the test.
+    rows = [(i, f"day-{i}.ndjson", "ndjson", f'{{"id": {10 + i}, "title": "Baker"}}\n{{"title": "no id"}}', i % 2) for i in range(4)]
+    (spark.createDataFrame(rows, "pull_id bigint, file_name string, file_format string, body string, part int")
+     .withColumn("landed_at", F.lit("2026-01-05 08:00:00").cast("timestamp_ntz"))
+     .write.partitionBy("part").parquet(f"{scratch}/feed_files.parquet"))
+    got = stream_feed_files_ingest(spark, scratch).select("file_name", "job_id", "title")
+    assert sorted(map(tuple, got.collect())) == [(f"day-{i}.ndjson", 10 + i, "Baker") for i in range(4)]
+
+
 def test_publication_day_stream_counts_late_rows(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     got = {r.day: r.n_postings for r in postings_per_publication_day_stream(spark, folder, scratch).collect()}
