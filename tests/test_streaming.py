@@ -135,3 +135,16 @@ def test_publication_days_are_counted_from_a_table_that_is_a_folder(spark, data_
     folder = os.path.join(data_root, "sf0.001")
     got = stream_postings_per_publication_day(spark, as_folders(folder, scratch, "postings_landed"))
     assert as_set(got) == as_set(stream_postings_per_publication_day(spark, folder))
+
+
+def test_publication_days_are_counted_from_a_partitioned_table(spark, scratch):
+    # Postings are made up for the test: one listed in both pulls, one without a date.
+    rows = [(1, 10, "2026-01-02T08:00:00"), (2, 10, "2026-01-02T08:00:00"), (2, 11, "2026-01-02 23:59:59"),
+            (2, 12, "2025-11-30T00:00:00"), (2, 13, None)]
+    text = ["title", "category", "job_type", "url", "company_name", "company_logo", "candidate_required_location", "salary", "description"]
+    (spark.createDataFrame(rows, "pull_id bigint, id bigint, publication_date string")
+     .withColumns({"snapshot_date": F.lit("2026-01-05").cast("date"), "line_no": F.col("id"), "tags": F.array(F.lit("bread"))})
+     .withColumns({c: F.lit("x") for c in text})
+     .withColumn("part", F.col("pull_id").cast("int")).write.partitionBy("part").parquet(f"{scratch}/postings_landed.parquet"))
+    got = {str(r.day): r.n_postings for r in stream_postings_per_publication_day(spark, scratch).collect()}
+    assert got == {"2025-11-30": 1, "2026-01-02": 2}
