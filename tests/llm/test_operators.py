@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedledger.llm import (
-    byte_bpe, decontamination, language_id, line_dedup, ngram_join, preferences, quality_model, quality_rules,
+    byte_bpe, decontamination, graph, language_id, line_dedup, ngram_join, preferences, quality_model, quality_rules,
     repeated_text, toxicity,
 )
 from feedledger.llm.corpus_jobs import rank_path
@@ -113,6 +113,22 @@ def test_parts_of_a_large_family_go_to_tasks_alone(spark, scratch, monkeypatch):
     assert len(largest) == 2 and max(largest) <= 40
 
 
+def test_long_paths_become_components_in_few_rounds(spark, scratch):
+    # two paths over made-up nodes in random order
+    paths = np.random.default_rng(3).permutation(4000).reshape(2, -1)
+    edges = [(int(a), int(b)) for path in paths for a, b in zip(path, path[1:])]
+    got = graph.components(spark.createDataFrame(edges, "a long, b long"), f"{scratch}/paths").collect()
+    assert sorted(map(tuple, got)) == sorted((int(node), int(path.min())) for path in paths for node in path)
+    assert len(os.listdir(f"{scratch}/paths")) <= 5
+
+
+def test_edges_are_joined_some_at_a_time(monkeypatch):
+    monkeypatch.setattr(graph, "EDGES", 3)
+    batches = [pa.RecordBatch.from_pydict({"a": a, "b": b}) for a, b in (([5, 4], [4, 3]), ([9], [5]), ([], []), ([3], [1]))]
+    batches = [x.cast(pa.schema([("a", pa.int64()), ("b", pa.int64())])) for x in batches]
+    assert [x.to_pydict() for x in graph._shortened(iter(batches))] == [{"a": [4, 5, 9], "b": [3, 3, 3]}, {"a": [3], "b": [1]}]
+
+
 def test_prefix_leaves_room_for_every_linked_set():
     assert ngram_join.rare_ones(100, 100) == ngram_join.may_miss(100) == 21
     assert ngram_join.may_miss(500) <= ngram_join.rare_ones(1000, 250) <= 200
